@@ -22,10 +22,14 @@ def document_status(content: Column, clean: Column) -> Column:
 
 
 def classify_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
-    """(path, clean, status) for every file row."""
-    clean = clean_markup(F.col(content))
-    return files.select(F.col(path).alias("path"), clean.alias("clean"),
-                        document_status(F.col(content), clean).alias("status"))
+    """(path, clean, status) for every file row.
+
+    The cleaned text is projected first and the status derived from that column, so the
+    regular-expression chain runs once per row.
+    """
+    cleaned = files.select(F.col(path).alias("path"), F.col(content).alias("_content"),
+                           clean_markup(F.col(content)).alias("clean"))
+    return cleaned.select("path", "clean", document_status(F.col("_content"), F.col("clean")).alias("status"))
 
 
 def parse_plot_paths(files: DataFrame, path: str = "path") -> DataFrame:
@@ -67,12 +71,13 @@ def plot_corpus(files: DataFrame, categories: Sequence[str] | None = None,
         parsed = parsed.filter(F.col("year").isin([int(y) for y in years]))
     valid = parsed.filter(F.col("reason").isNull())
     content = F.col("content")
-    clean = clean_markup(content)
-    docs = valid.select(
+    staged = valid.select("path", "category", "year", "slug", "content",
+                          clean_markup(content).alias("_clean"))
+    docs = staged.select(
         "path", "category", "year", "slug",
         F.when(strip_space(content) == SENTINEL, F.lit(None).cast("string"))
         .otherwise(content).alias("text"),
-        document_status(content, clean).alias("status"))
+        document_status(content, F.col("_clean")).alias("status"))
     quarantine = (files.transform(parse_plot_paths)
                   .filter(F.col("reason").isNotNull()).select("path", "reason"))
     return docs, quarantine

@@ -30,12 +30,13 @@ def term_counts(docs: DataFrame, by: Sequence[str], text: str = "text", n: int =
     """
     if n not in (1, 2):
         raise ValueError("n must be 1 or 2")
-    toks = tokens(F.col(text))
+    staged = docs.select(*by, tokens(F.col(text)).alias("_t"))
+    toks = F.col("_t")
     if stopwords:
         stop = F.array(*[F.lit(s) for s in stopwords])
-        toks = F.filter(toks, lambda t: ~F.array_contains(stop, t))
+        staged = staged.select(*by, F.filter(toks, lambda t: ~F.array_contains(stop, t)).alias("_t"))
     terms = toks if n == 1 else bigrams(toks)
-    ex = docs.select(*by, F.explode(terms).alias("term"))
+    ex = staged.select(*by, F.explode(terms).alias("term"))
     return ex.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("count"))
 
 

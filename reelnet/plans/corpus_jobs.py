@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelnet.functions import SENTINEL, clean_markup, fold_name, mentions, plot_section, strip_space, unwrap_links
 from reelnet.operators import catalog as cat
 from reelnet.operators import corpus as cor
+from reelnet.operators.near_duplicates import near_duplicate_groups
 from reelnet.operators.pairs import cooccurrence_network
 from reelnet.plans import _sql
 from reelnet.session import read_table
@@ -220,3 +221,12 @@ def extract_plot_corpus(spark: SparkSession, root: str, out: str | None = None)
 
 
 EXTRACT_PLOT_CORPUS_SQL = "WITH " + _sql.PLOT_CORPUS_CTES + " SELECT film_id, plot, status FROM plot_corpus"
+
+
+def near_duplicate_plots(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """(path, keep_path, similarity): usable plot files ('ok' or 'truncated') whose cleaned
+    texts are near copies, by MinHash-estimated Jaccard similarity of word 3-shingles of at
+    least ``threshold`` to the group's kept file (the smallest path)."""
+    cls = cor.classify_files(read_table(spark, root, "plot_files")).filter(
+        F.col("status").isin("ok", "truncated"))
+    return near_duplicate_groups(cls.select("path", F.col("clean").alias("text")), "path", "text", threshold)
