@@ -77,7 +77,8 @@ def select_nodes(nodes: DataFrame, selection, key: str = "node_id",
 def property_match(df: DataFrame, prop: str, values: Sequence[str],
                    match_falsy: bool = False) -> Column:
     """Condition: ``prop``, compared in its own type, equals one of ``values`` and, unless
-    ``match_falsy``, is not falsy (NULL, '', 0, NaN, false)."""
+    ``match_falsy``, is not falsy (NULL, '', 0, NaN, false).  A NULL result rejects the
+    row, and the plain comparison lets the scan push the filter down."""
     if prop not in df.columns:
         raise ValueError(f"unknown property {prop!r}")
     dtype = df.schema[prop].dataType
@@ -85,7 +86,7 @@ def property_match(df: DataFrame, prop: str, values: Sequence[str],
     cond = col.isin(cast_values(values, dtype)) if values else F.lit(False)
     if not match_falsy:
         cond = cond & truthy(col, dtype)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def match_nodes(nodes: DataFrame, prop: str, values: Sequence[str], key: str = "node_id",
