@@ -1,6 +1,7 @@
 """Near-duplicate documents by MinHash and locality-sensitive hashing.
 
-Signatures are computed inside each row with seeded 64-bit hashes of word 3-shingles, so
+Word 3-shingles come from Spark ML's ``NGram`` and are hashed into a sparse binary vector;
+Spark ML's ``MinHashLSH`` computes the signature inside each row in compiled code, so
 this step needs no shuffle.  Signatures are cut into bands; documents sharing a band
 bucket are linked to that bucket, and connected components of the document-bucket graph
 form the candidate clusters.  No list of candidate pairs is ever built, so a bucket
@@ -13,33 +14,31 @@ every later step reads them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, MinHashLSH, NGram
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelnet.functions import tokens
 from reelnet.operators.iterative import connected_components
 from reelnet.session import cut_lineage
 
+SHINGLE_SPACE = 1 << 26
 
-def shingles(toks: Column, k: int = 3) -> Column:
-    """Word k-shingles joined by spaces; a text shorter than k words is one shingle."""
-    n = F.size(toks)
-    many = F.transform(F.sequence(F.lit(0), n - k), lambda i: F.concat_ws(" ", F.slice(toks, i + 1, k)))
-    return (F.when(n >= k, many).when(n > 0, F.array(F.concat_ws(" ", toks)))
-            .otherwise(F.array().cast("array<string>")))
 
-
-def minhash(sh: Column, num_hashes: int) -> Column:
-    """Signature of ``num_hashes`` minima, position k over xxhash64(k, shingle hash).
-
-    One fold over the shingles keeps all minima at once, so each shingle is hashed once
-    per position and the shingle array is evaluated a single time.
-    """
-    seeds = F.sequence(F.lit(0), F.lit(num_hashes - 1))
-    start = F.transform(seeds, lambda k: F.lit(9223372036854775807))
-    hashed = F.transform(F.array_distinct(sh), lambda s: F.xxhash64(s))
-    return F.aggregate(hashed, start, lambda acc, h: F.zip_with(
-        acc, F.transform(seeds, lambda k: F.xxhash64(k, h)), lambda a, b: F.least(a, b)))
+def signatures(docs: DataFrame, key: str, text: str, num_hashes: int, k: int = 3,
+               seed: int = 7) -> DataFrame:
+    """(_key, _sig): MinHash signature of the word k-shingles of each non-empty text; a
+    text shorter than k words is a single shingle."""
+    toks = docs.select(F.col(key).alias("_key"), tokens(F.col(text)).alias("_t"))
+    grams = NGram(n=k, inputCol="_t", outputCol="_g").transform(toks)
+    sh = grams.select("_key", F.when(F.size("_g") > 0, F.col("_g"))
+                      .otherwise(F.array(F.concat_ws(" ", "_t"))).alias("_sh"),
+                      F.size("_t").alias("_n")).filter(F.col("_n") > 0)
+    vec = HashingTF(inputCol="_sh", outputCol="_v", numFeatures=SHINGLE_SPACE, binary=True).transform(sh)
+    model = MinHashLSH(inputCol="_v", outputCol="_h", numHashTables=num_hashes, seed=seed).fit(vec)
+    return model.transform(vec).select(
+        "_key", F.transform("_h", lambda v: vector_to_array(v)[0]).alias("_sig"))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "path", text: str = "text",
@@ -51,10 +50,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "path", text: str = "text"
     similarity 1.0.  Only groups of two or more documents are returned.
     """
     k = bands * rows
-    toks = docs.select(F.col(key).alias("_key"), tokens(F.col(text)).alias("_t"))
-    sig = cut_lineage(toks.select("_key", shingles(F.col("_t")).alias("_sh"))
-                      .filter(F.size("_sh") > 0)
-                      .select("_key", minhash(F.col("_sh"), k).alias("_sig")))
+    sig = cut_lineage(signatures(docs, key, text, k))
     banded = sig.select("_key", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice(F.col("_sig"), b * rows + 1, rows)))).alias("_band", "_bucket"))

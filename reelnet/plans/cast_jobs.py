@@ -12,10 +12,13 @@ from reelnet.operators import graph as gr
 from reelnet.operators import iterative as it
 from reelnet.operators import metrics as me
 from reelnet.operators.pairs import cooccurrence_network, oversized_groups
-from reelnet.session import new_work_path, read_table
+from reelnet.plans._sql import category_cte
+from reelnet.session import cut_lineage, new_work_path, read_table
 
 log = logging.getLogger(__name__)
 
+category_cte_sql = category_cte()
+
 
 def cast_network(credits: DataFrame, min_weight: int = 1) -> DataFrame:
     """(src, dst, weight): people credited in the same films, weight = shared films."""
@@ -23,10 +26,13 @@ def cast_network(credits: DataFrame, min_weight: int = 1) -> DataFrame:
 
 
 def cast_graph(credits: DataFrame, min_weight: int = 1) -> tuple[DataFrame, DataFrame]:
-    """(nodes, links) of the cast network: nodes are all credited people, links (u, v, weight)."""
-    nodes = credits.select(F.col("person_id").alias("node_id")).distinct()
-    links = cast_network(credits, min_weight).select(
-        F.col("src").alias("u"), F.col("dst").alias("v"), "weight")
+    """(nodes, links) of the cast network: nodes are all credited people, links (u, v, weight).
+
+    Both are checkpointed once, since every measure reads them several times.
+    """
+    nodes = cut_lineage(credits.select(F.col("person_id").alias("node_id")).distinct())
+    links = cut_lineage(cast_network(credits, min_weight).select(
+        F.col("src").alias("u"), F.col("dst").alias("v"), "weight"))
     return nodes, links
 
 
@@ -172,3 +178,92 @@ def top_people_by_pagerank(spark: SparkSession, root: str, k: int = 10) -> DataF
     w = Window.partitionBy("category").orderBy(F.round("rank", 12).desc(), F.col("person_id").asc())
     return (j.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
             .select("category", F.col("position").cast("int"), "person_id", "rank"))
+
+
+def _cast_graph_ctes(min_weight: int, where: str = "") -> str:
+    return _cast_pairs_sql(min_weight, where) + """,
+nodes AS (SELECT DISTINCT person_id AS node_id FROM cast_credits),
+e AS (SELECT src AS a, dst AS b FROM net UNION ALL SELECT dst, src FROM net)"""
+
+
+PERSON_NETWORK_METRICS_SQL = "WITH RECURSIVE " + _cast_graph_ctes(2) + """,
+deg AS (SELECT n.node_id, count(e.b) AS degree, coalesce(sum(x.weight), 0) AS strength
+        FROM nodes n LEFT JOIN e ON e.a = n.node_id
+        LEFT JOIN net x ON x.src = least(e.a, e.b) AND x.dst = greatest(e.a, e.b) GROUP BY 1),
+r(node_id, reach) AS (SELECT node_id, node_id FROM nodes UNION SELECT r.node_id, e.b FROM r JOIN e ON e.a = r.reach),
+comp AS (SELECT node_id, min(reach) AS component FROM r GROUP BY 1),
+cs AS (SELECT component, count(*) AS component_size FROM comp GROUP BY 1),
+t AS (SELECT e1.a AS node_id, count(*) / 2 AS t FROM e e1 JOIN e e2 ON e1.a = e2.a AND e1.b <> e2.b
+      JOIN net x ON x.src = least(e1.b, e2.b) AND x.dst = greatest(e1.b, e2.b) GROUP BY 1)
+SELECT deg.node_id AS person_id, deg.degree, CAST(deg.strength AS BIGINT) AS strength, comp.component,
+       cs.component_size, CAST(coalesce(t.t, 0) AS BIGINT) AS triangles,
+       CASE WHEN deg.degree < 2 THEN 0.0 ELSE 2.0 * coalesce(t.t, 0) / (deg.degree * (deg.degree - 1)) END AS coefficient
+FROM deg JOIN comp USING (node_id) JOIN cs USING (component) LEFT JOIN t USING (node_id)"""
+
+
+def _cast_pagerank_sql(rounds: int = 10, d: float = 0.85) -> str:
+    parts = [_cast_graph_ctes(1) + """,
+deg AS (SELECT n.node_id, count(e.b) AS degree FROM nodes n LEFT JOIN e ON e.a = n.node_id GROUP BY 1),
+nn AS (SELECT count(*)::DOUBLE AS n FROM deg),
+r0 AS (SELECT node_id, 1.0 / (SELECT n FROM nn) AS rank FROM deg)"""]
+    for i in range(1, rounds + 1):
+        parts.append(f"""r{i} AS (
+  SELECT deg.node_id, (1 - {d}) / (SELECT n FROM nn) + {d} * (coalesce(c.s, 0)
+         + (SELECT coalesce(sum(r.rank), 0) FROM r{i-1} r JOIN deg d2 USING (node_id) WHERE d2.degree = 0)
+           / (SELECT n FROM nn)) AS rank
+  FROM deg LEFT JOIN (SELECT e.b AS node_id, sum(r.rank / dd.degree) AS s FROM e
+                      JOIN r{i-1} r ON r.node_id = e.a JOIN deg dd ON dd.node_id = e.a GROUP BY 1) c
+  USING (node_id))""")
+    return "WITH " + ",\n".join(parts)
+
+
+TOP_PEOPLE_BY_PAGERANK_SQL = _cast_pagerank_sql() + """,
+""" + category_cte_sql + """,
+pc AS (SELECT DISTINCT c.person_id, cats.category FROM cast_credits c JOIN cats USING (film_id)
+       WHERE cats.category IS NOT NULL),
+ranked AS (SELECT pc.category, pc.person_id, r10.rank,
+                  row_number() OVER (PARTITION BY pc.category ORDER BY round(r10.rank, 12) DESC, pc.person_id) AS position
+           FROM pc JOIN r10 ON r10.node_id = pc.person_id)
+SELECT category, CAST(position AS INTEGER) AS position, person_id, rank FROM ranked WHERE position <= 10"""
+
+
+def _cast_lpa_sql(rounds: int = 5) -> str:
+    parts = [_cast_graph_ctes(2) + """,
+v AS (SELECT a AS src, b AS dst FROM e UNION ALL SELECT node_id, node_id FROM nodes),
+c0 AS (SELECT node_id, node_id AS label FROM nodes)"""]
+    for i in range(1, rounds + 1):
+        parts.append(f"""k{i} AS (SELECT v.src AS node_id, c.label, count(*) AS n FROM v JOIN c{i-1} c ON c.node_id = v.dst GROUP BY 1, 2),
+c{i} AS (SELECT node_id, arg_min(label, (-n, label)) AS label FROM k{i} GROUP BY 1)""")
+    return "WITH " + ",\n".join(parts)
+
+
+COMMUNITY_GENRE_PROFILE_SQL = _cast_lpa_sql() + """,
+""" + category_cte_sql + """,
+sizes AS (SELECT label AS community, count(*) AS n_people FROM c5 GROUP BY 1 HAVING count(*) >= 3),
+pc AS (SELECT c5.label AS community, cats.category, count(*) AS n
+       FROM (SELECT DISTINCT person_id, film_id FROM cast_credits) cc JOIN cats USING (film_id)
+       JOIN c5 ON c5.node_id = cc.person_id WHERE cats.category IS NOT NULL GROUP BY 1, 2),
+best AS (SELECT community, max(n) AS mx, sum(n) AS tot FROM pc GROUP BY 1),
+top AS (SELECT pc.community, min(pc.category) AS top_category, best.mx, best.tot FROM pc JOIN best
+        ON best.community = pc.community AND pc.n = best.mx GROUP BY pc.community, best.mx, best.tot)
+SELECT s.community, s.n_people, top.top_category, top.mx / top.tot AS top_share
+FROM sizes s LEFT JOIN top USING (community)"""
+
+
+YEARLY_NETWORK_METRICS_SQL = """WITH RECURSIVE yc AS (SELECT DISTINCT f.year, c.film_id, c.person_id FROM cast_credits c
+                                JOIN films f USING (film_id) WHERE f.year IS NOT NULL),
+nodes AS (SELECT DISTINCT year, person_id FROM yc),
+net AS (SELECT a.year, a.person_id AS u, b.person_id AS v FROM yc a JOIN yc b
+        ON a.film_id = b.film_id AND a.year = b.year AND a.person_id < b.person_id GROUP BY 1, 2, 3),
+e AS (SELECT year, u AS a, v AS b FROM net UNION ALL SELECT year, v, u FROM net),
+r(year, node, reach) AS (SELECT year, person_id, person_id FROM nodes
+     UNION SELECT r.year, r.node, e.b FROM r JOIN e ON e.year = r.year AND e.a = r.reach),
+c AS (SELECT year, node, min(reach) AS comp FROM r GROUP BY 1, 2),
+big AS (SELECT year, max(n) AS largest_component FROM (SELECT year, comp, count(*) AS n FROM c GROUP BY 1, 2) GROUP BY 1),
+tri AS (SELECT x.year, count(*) AS n_triangles FROM net x JOIN net y ON x.year = y.year AND x.v = y.u
+        JOIN net z ON z.year = x.year AND z.u = x.u AND z.v = y.v GROUP BY 1),
+np AS (SELECT year, count(*) AS n_people FROM nodes GROUP BY 1),
+nl AS (SELECT year, count(*) AS n_links FROM net GROUP BY 1)
+SELECT np.year, np.n_people, coalesce(nl.n_links, 0) AS n_links, big.largest_component,
+       coalesce(tri.n_triangles, 0) AS n_triangles
+FROM np LEFT JOIN nl USING (year) LEFT JOIN big USING (year) LEFT JOIN tri USING (year)"""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reelnet.functions import SENTINEL
 from reelnet.operators import catalog as cat
+from reelnet.plans import _sql
+from reelnet.plans.catalog_jobs import BUILD_FILM_CATALOG_SQL
 from reelnet.sources.plot_folder import read_plot_folder, write_plot_folder
 from reelnet.sources.store import LatestRowStore
 from reelnet.session import new_work_path, read_table
@@ -77,3 +79,11 @@ def upsert_page_revisions(spark: SparkSession, root: str, store_path: str | None
         part = pages.filter(F.pmod(F.xxhash64("page_id"), F.lit(n_batches)) == b) if n_batches > 1 else pages
         store.merge(part)
     return store.read()
+
+
+WRITE_PLOT_FILES_SQL = ("WITH " + _sql.PLOT_CORPUS_CTES + ",\ncatalog AS (" + BUILD_FILM_CATALOG_SQL + """),
+rows AS (SELECT c.film_id, c.category, c.year, c.slug, p.status = 'missing' AS missing
+         FROM catalog c JOIN plot_corpus p USING (film_id) WHERE c.category IS NOT NULL AND c.year IS NOT NULL),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY category, year, slug ORDER BY film_id) AS rn
+                         FROM rows) WHERE rn = 1)
+SELECT category, year, count(*) AS n_files, count(*) FILTER (WHERE missing) AS n_missing FROM first GROUP BY 1, 2""")

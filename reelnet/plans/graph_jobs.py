@@ -369,3 +369,19 @@ dc AS (SELECT color, sum(d) AS dc FROM deg GROUP BY 1)
 SELECT CASE WHEN (SELECT m FROM m) > 0 THEN
   (SELECT coalesce(sum(lc), 0) FROM lc) / (SELECT m FROM m)
   - (SELECT sum(dc * dc) FROM dc) / (4 * (SELECT m FROM m) * (SELECT m FROM m)) END AS q"""
+
+
+def _bfs_sql(max_hops: int) -> str:
+    parts = [f"""l AS ({LINKS_SQL}),
+e AS (SELECT u AS a, v AS b FROM l UNION ALL SELECT v, u FROM l),
+s AS ({SEEDS_SQL}),
+h0 AS (SELECT seed, seed AS node_id, 1.0::DOUBLE AS n FROM s)"""]
+    for h in range(1, max_hops + 1):
+        seen = " UNION ALL ".join(f"SELECT seed, node_id FROM h{i}" for i in range(h))
+        parts.append(f"""h{h} AS (SELECT p.seed, e.b AS node_id, sum(p.n) AS n FROM h{h-1} p JOIN e ON e.a = p.node_id
+  WHERE (p.seed, e.b) NOT IN (SELECT (seed, node_id) FROM ({seen})) GROUP BY 1, 2)""")
+    body = " UNION ALL ".join(f"SELECT seed, node_id, {h} AS hop, n AS n_paths FROM h{h}" for h in range(max_hops + 1))
+    return "WITH " + ",\n".join(parts) + "\n" + body
+
+
+SHORTEST_PATHS_SQL = _bfs_sql(4)

@@ -14,7 +14,7 @@ from reelnet.operators.stats import outcome_association
 from reelnet.plans import _sql
 from reelnet.plans.cast_jobs import cast_graph
 from reelnet.plans.corpus_jobs import read_plot_corpus
-from reelnet.session import new_work_path, read_table
+from reelnet.session import cut_lineage, new_work_path, read_table
 
 
 def usable_plots(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +51,7 @@ SELECT category, term, count(*) AS count FROM (
 
 def top_terms(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """(category, term, tfidf, rank): each category's k most characteristic words."""
-    docs = usable_plots(spark, root)
+    docs = cut_lineage(usable_plots(spark, root))
     g = docs.select("category").distinct().count()
     return tx.top_terms(tx.term_counts(docs, ["category"]), "category", k, n_groups=g)
 
@@ -126,6 +126,7 @@ def genre_vocabulary_report(spark: SparkSession, root: str, k: int = 20) -> Data
     docs = (_film_plots(spark, root).filter(F.col("status") == "ok")
             .join(catalog.select("film_id", "category").filter(F.col("category").isNotNull()), "film_id")
             .select("film_id", "category", F.col("plot").alias("text")))
+    docs = cut_lineage(docs)
     g = docs.select("category").distinct().count()
     return tx.top_terms(tx.term_counts(docs, ["category"]), "category", k, n_groups=g)
 
