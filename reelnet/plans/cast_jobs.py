@@ -43,7 +43,7 @@ def build_cast_network(spark: SparkSession, root: str, min_weight: int = 1,
     credits = read_table(spark, root, "cast_credits")
     net = cast_network(credits, min_weight)
     out = out or new_work_path(spark, "cast_network")
-    net.write.mode("overwrite").parquet(out)
+    net.write.mode("errorifexists").parquet(out)
     persons = read_table(spark, root, "persons").select("person_id")
     n_unknown = credits.join(persons, "person_id", "left_anti").count()
     if n_unknown:

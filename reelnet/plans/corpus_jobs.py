@@ -215,7 +215,7 @@ def extract_plot_corpus(spark: SparkSession, root: str, out: str | None = None)
     films = read_table(spark, root, "films")
     corpus = cat.plot_corpus_from_pages(films, read_table(spark, root, "wiki_pages"))
     if out:
-        corpus.write.mode("overwrite").parquet(out)
+        corpus.write.mode("errorifexists").parquet(out)
         return spark.read.schema(corpus.schema).parquet(out)
     return corpus
 

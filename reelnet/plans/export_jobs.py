@@ -49,7 +49,7 @@ def write_plot_files(spark: SparkSession, root: str, base: str | None = None,
                                 read_table(spark, root, "wiki_pages"), root_name)
     base = base or new_work_path(spark, "plot_export")
     staged = base + "/_manifest"
-    files.write.mode("overwrite").parquet(staged)
+    files.write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)
     n_long = written.filter(F.octet_length(F.regexp_extract("path", "[^/]+$", 0)) > 255).count()
     if n_long:

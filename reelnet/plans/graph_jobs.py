@@ -172,7 +172,7 @@ def update_nodes(spark: SparkSession, root: str, out: str | None = None) -> Data
     nodes = read_table(spark, root, "graph_nodes")
     updated, unknown = sel.update_nodes(nodes, read_table(spark, root, "node_updates"))
     out = out or new_work_path(spark, "graph_nodes_updated")
-    updated.write.mode("overwrite").parquet(out)
+    updated.write.mode("errorifexists").parquet(out)
     n_unknown = unknown.count()
     if n_unknown:
         logging.getLogger(__name__).warning("%d edits name unknown nodes and were ignored", n_unknown)

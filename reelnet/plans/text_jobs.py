@@ -170,7 +170,7 @@ def film_feature_table(spark: SparkSession, root: str, out: str | None = None) -
     """The film feature table, written to ``out`` (a fresh shared folder by default)."""
     feats = film_features(spark, root).select(*FEATURE_COLUMNS)
     out = out or new_work_path(spark, "film_features")
-    feats.write.mode("overwrite").parquet(out)
+    feats.write.mode("errorifexists").parquet(out)
     return spark.read.schema(feats.schema).parquet(out)
 
 

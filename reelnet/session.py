@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +33,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the session's checkpoint directory (``spark.checkpoint.dir`` or
     ``SparkContext.setCheckpointDir``); jobs that cut lineage or keep state need one.
+    Only a single-machine session (``local[...]`` master) without one gets a fresh
+    scratch folder; on a cluster the setting is required.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if conf:
+            sc.setCheckpointDir(conf)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelnet-checkpoints-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
