@@ -148,15 +148,19 @@ def film_features(spark: SparkSession, root: str) -> DataFrame:
     cast = (credits.select("film_id", "person_id").distinct().join(deg, "person_id")
             .groupBy("film_id").agg(F.count(F.lit(1)).alias("cast_size"),
                                     F.avg("degree").alias("mean_cast_degree")))
-    plots = _film_plots(spark, root)
-    ok = plots.filter(F.col("status") == "ok").select("film_id", F.col("plot").alias("text"))
+    # The plot extraction (regular expressions over whole pages) feeds both the status
+    # and the sentiment branch; it is stored once so neither branch repeats it.
+    is_ok = F.col("status") == "ok"
+    plots = cut_lineage(_film_plots(spark, root).select(
+        "film_id", "status", F.when(is_ok, F.col("plot")).alias("text")))
+    plots = tx.token_lengths(plots).select(
+        "film_id", "status", "text", F.when(is_ok, F.col("n_tokens")).alias("n_tokens"))
+    ok = plots.filter(is_ok).select("film_id", "text")
     sent = tx.lexicon_sentiment(ok, read_table(spark, root, "lexicon"), key="film_id")
-    toks = tx.token_lengths(ok).select("film_id", "n_tokens")
     return (films.select("film_id", "rating", "box_office_usd", "budget_usd")
             .join(cats, "film_id", "left").join(cast, "film_id", "left")
-            .join(plots.select("film_id", "status"), "film_id", "left")
-            .join(toks, "film_id", "left").join(sent.select("film_id", F.col("score").alias("sentiment")),
-                                                "film_id", "left")
+            .join(plots.select("film_id", "status", "n_tokens"), "film_id", "left")
+            .join(sent.select("film_id", F.col("score").alias("sentiment")), "film_id", "left")
             .select("film_id", "category", F.coalesce("cast_size", F.lit(0)).cast("long").alias("cast_size"),
                     "mean_cast_degree", "status", "n_tokens", "sentiment", "rating", "box_office_usd",
                     "budget_usd"))
