@@ -13,12 +13,17 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (one row per distinct key for deduplication and running counts)
+    # lives in RocksDB on local disk with incremental checkpoints, not in executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "reelnet", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution and skew-join handling switched on."""
+    """A session with adaptive execution, skew-join handling and the RocksDB state store."""
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")

@@ -10,19 +10,21 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from reelnet.session import RECOMMENDED_CONF
+
 TABLES = ["films", "genre_listings", "wiki_pages", "plot_files", "persons", "cast_credits",
           "graph_nodes", "graph_edges", "node_updates", "lexicon"]
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (SparkSession.builder.master("local[*]").appName("reelnet-tests")
+    builder = (SparkSession.builder.master("local[*]").appName("reelnet-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC")
-               .getOrCreate())
+               .config("spark.ui.showConsoleProgress", "false"))
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelnet-test-ckpt-"))
