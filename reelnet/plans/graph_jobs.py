@@ -13,7 +13,7 @@ from reelnet.operators import graph as gr
 from reelnet.operators import iterative as it
 from reelnet.operators import metrics as me
 from reelnet.operators import selection as sel
-from reelnet.session import new_work_path, read_table
+from reelnet.session import cut_lineage, new_work_path, read_table
 
 
 def _nodes_edges(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -21,8 +21,10 @@ def _nodes_edges(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _simple(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(nodes, links) of G; the links, a validated and deduplicated edge set that every
+    measure reads several times, are stored once in the shared folder."""
     nodes, edges = _nodes_edges(spark, root)
-    return nodes, gr.simple_links(nodes, edges)
+    return nodes, cut_lineage(gr.simple_links(nodes, edges))
 
 
 def lead_seeds(nodes: DataFrame) -> DataFrame:
