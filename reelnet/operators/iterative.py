@@ -158,6 +158,33 @@ def path_centrality(nodes: DataFrame, links: DataFrame, pivots: DataFrame | None
                     F.coalesce("betweenness", F.lit(0.0)).alias("betweenness")))
 
 
+def hash_pivots(nodes: DataFrame, n_pivots: int, seed: int = 17, key: str = "node_id") -> DataFrame:
+    """(key): the ``n_pivots`` nodes with the smallest hash of (seed, id).
+
+    The order by hash is a bounded top-k, taken per partition before one small merge, so
+    the node table is never gathered in one place; the seed makes the sample repeatable.
+    """
+    ranked = nodes.select(key, F.xxhash64(F.lit(seed), F.col(key)).alias("_h"))
+    return ranked.orderBy("_h", key).limit(n_pivots).select(key)
+
+
+def approx_betweenness(nodes: DataFrame, links: DataFrame, n_pivots: int = 64, seed: int = 17,
+                       key: str = "node_id") -> DataFrame:
+    """(node_id, betweenness, n_pivots): betweenness estimated from a pivot sample.
+
+    Dependencies are accumulated from the ``hash_pivots`` sample only and scaled by N / k
+    (k pivots among N nodes), the unbiased estimator of Brandes and Pich (2007).  The work
+    is k breadth-first searches instead of N, so it grows with the sample, not with the
+    square of the network.  With ``n_pivots`` at least N the result is exact.
+    """
+    n = nodes.count()
+    k = min(n_pivots, n)
+    pc = path_centrality(nodes, links, pivots=hash_pivots(nodes, n_pivots, seed, key), key=key)
+    scale = (n / k) if k else 0.0
+    return pc.select(key, (F.col("betweenness") * F.lit(scale)).alias("betweenness"),
+                     F.lit(k).cast("long").alias("n_pivots"))
+
+
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 10,
              key: str = "node_id") -> DataFrame:
     """(node_id, rank): PageRank (Brin and Page, 1998), unweighted, links both ways.

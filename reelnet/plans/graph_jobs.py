@@ -248,21 +248,10 @@ def path_centrality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_betweenness(spark: SparkSession, root: str, n_pivots: int = 64, seed: int = 17) -> DataFrame:
-    """(node_id, betweenness, n_pivots): betweenness estimated from a bounded pivot sample.
-
-    Pivots are the ``n_pivots`` nodes with the smallest hash of (seed, id), chosen with a
-    top-k that never gathers all nodes; dependencies from those pivots are scaled by
-    N / pivots, the unbiased estimator of Brandes and Pich (2007).
-    """
+    """(node_id, betweenness, n_pivots): betweenness of G estimated from ``n_pivots`` pivots
+    chosen by a seeded hash of the node id, for networks too large for ``path_centrality``."""
     nodes, links = _simple(spark, root)
-    n = nodes.count()
-    ranked = nodes.select("node_id", F.xxhash64(F.lit(seed), "node_id").alias("_h"))
-    pivots = ranked.orderBy("_h").limit(n_pivots).select("node_id")
-    k = min(n_pivots, n)
-    pc = it.path_centrality(nodes, links, pivots=pivots)
-    scale = (n / k) if k else 0.0
-    return pc.select("node_id", (F.col("betweenness") * F.lit(scale)).alias("betweenness"),
-                     F.lit(k).cast("long").alias("n_pivots"))
+    return it.approx_betweenness(nodes, links, n_pivots, seed)
 
 
 def pagerank(spark: SparkSession, root: str) -> DataFrame:

@@ -149,6 +149,38 @@ def test_shortest_paths_match_brute_force(spark, g):
     assert sorted((r.node_id, r.hop) for r in two) == sorted((r.node_id, r.hop) for r in tiers)
 
 
+def _dependencies(adj, dist, sigma, s):
+    """Brandes' dependencies of every node on paths from s, summed from the far end in."""
+    delta = {v: 0.0 for v in dist[s]}
+    for w in sorted(dist[s], key=lambda v: -dist[s][v]):
+        for v in adj[w]:
+            if dist[s].get(v) == dist[s][w] - 1:
+                delta[v] += sigma[s][v] / sigma[s][w] * (1 + delta[w])
+    return delta
+
+
+def test_approx_betweenness_is_the_scaled_pivot_sum(spark, g):
+    nodes, edges = g
+    links = gr.simple_links(nodes, edges)
+    lk = [(r.u, r.v) for r in links.collect()]
+    ids = [n[0] for n in NODES]
+    adj, dist, sigma = _bfs_all(ids, lk)
+    exact = {r.node_id: r.betweenness for r in it.path_centrality(nodes, links).collect()}
+    every = it.approx_betweenness(nodes, links, n_pivots=50).collect()
+    assert {r.n_pivots for r in every} == {7}
+    assert all(abs(r.betweenness - exact[r.node_id]) < 1e-9 for r in every)
+    piv = sorted(r.node_id for r in it.hash_pivots(nodes, 3).collect())
+    assert len(piv) == 3 and piv == sorted(r.node_id for r in it.hash_pivots(nodes.repartition(4), 3).collect())
+    want = {i: 0.0 for i in ids}
+    for s in piv:
+        for v, d in _dependencies(adj, dist, sigma, s).items():
+            if v != s:
+                want[v] += d
+    got = {r.node_id: r.betweenness for r in it.approx_betweenness(nodes, links, n_pivots=3).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[i] - want[i] / 2 * 7 / 3) < 1e-9 for i in ids)
+
+
 def test_results_do_not_depend_on_partitioning(spark, g):
     nodes, edges = g
     links = gr.simple_links(nodes, edges)
