@@ -21,15 +21,22 @@ def document_status(content: Column, clean: Column) -> Column:
             .otherwise("ok"))
 
 
-def classify_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
-    """(path, clean, status) for every file row.
+def cleaned_with_status(content: Column) -> Column:
+    """A generator adding ``clean`` and ``status`` columns, for ``select("*", ...)``.
 
-    The cleaned text is projected first and the status derived from that column, so the
-    regular-expression chain runs once per row.
+    The cleaning chain is evaluated once, inside a one-element array, and the status reads
+    its result through a lambda variable.  Because both come out of a generator, a later
+    filter on ``status`` cannot be pushed beneath it and inlined, which would repeat the
+    whole chain of regular expressions in every branch of the status test.
     """
-    cleaned = files.select(F.col(path).alias("path"), F.col(content).alias("_content"),
-                           clean_markup(F.col(content)).alias("clean"))
-    return cleaned.select("path", "clean", document_status(F.col("_content"), F.col("clean")).alias("status"))
+    return F.inline(F.transform(
+        F.array(clean_markup(content)),
+        lambda c: F.struct(c.alias("clean"), document_status(content, c).alias("status"))))
+
+
+def classify_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
+    """(path, clean, status) for every file row; the cleaning chain runs once per row."""
+    return files.select(F.col(path).alias("path"), cleaned_with_status(F.col(content)))
 
 
 def parse_plot_paths(files: DataFrame, path: str = "path") -> DataFrame:
@@ -56,12 +63,14 @@ def parse_plot_paths(files: DataFrame, path: str = "path") -> DataFrame:
 
 
 def plot_corpus(files: DataFrame, categories: Sequence[str] | None = None,
-                years: Sequence[int] | None = None) -> tuple[DataFrame, DataFrame]:
+                years: Sequence[int] | None = None,
+                keep_clean: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed corpus rows and the quarantined rows of a table of plot files.
 
     Returns ``(docs, quarantine)``: docs are (path, category, year, slug, text, status) for
     valid paths, where text is NULL when the file holds only the sentinel; quarantine is
-    (path, reason) for the rest.  ``categories`` and ``years`` restrict the read; as column
+    (path, reason) for the rest.  ``keep_clean`` adds ``clean``, the cleaned text the
+    status was decided on, so callers need not clean again.  ``categories`` and ``years`` restrict the read; as column
     filters they reach a partitioned scan.
     """
     parsed = parse_plot_paths(files)
@@ -71,13 +80,12 @@ def plot_corpus(files: DataFrame, categories: Sequence[str] | None = None,
         parsed = parsed.filter(F.col("year").isin([int(y) for y in years]))
     valid = parsed.filter(F.col("reason").isNull())
     content = F.col("content")
-    staged = valid.select("path", "category", "year", "slug", "content",
-                          clean_markup(content).alias("_clean"))
+    staged = valid.select("path", "category", "year", "slug", "content", cleaned_with_status(content))
     docs = staged.select(
         "path", "category", "year", "slug",
         F.when(strip_space(content) == SENTINEL, F.lit(None).cast("string"))
         .otherwise(content).alias("text"),
-        document_status(content, F.col("_clean")).alias("status"))
+        "status", *(["clean"] if keep_clean else []))
     quarantine = (files.transform(parse_plot_paths)
                   .filter(F.col("reason").isNotNull()).select("path", "reason"))
     return docs, quarantine

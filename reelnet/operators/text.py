@@ -36,7 +36,9 @@ def term_counts(docs: DataFrame, by: Sequence[str], text: str = "text", n: int =
         stop = F.array(*[F.lit(s) for s in stopwords])
         staged = staged.select(*by, F.filter(toks, lambda t: ~F.array_contains(stop, t)).alias("_t"))
     terms = toks if n == 1 else bigrams(toks)
-    ex = staged.select(*by, F.explode(terms).alias("term"))
+    # explode_outer plus a null filter above it gives the rows of explode, but leaves the
+    # optimizer no emptiness test to infer and push below, where it would tokenize twice.
+    ex = staged.select(*by, F.explode_outer(terms).alias("term")).filter(F.col("term").isNotNull())
     return ex.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("count"))
 
 

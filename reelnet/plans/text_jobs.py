@@ -6,21 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelnet.functions import clean_markup
 from reelnet.operators import catalog as cat
+from reelnet.operators import corpus as cor
 from reelnet.operators import metrics as me
 from reelnet.operators import text as tx
 from reelnet.operators.stats import outcome_association
 from reelnet.plans import _sql
 from reelnet.plans.cast_jobs import cast_graph
-from reelnet.plans.corpus_jobs import read_plot_corpus
 from reelnet.session import cut_lineage, new_work_path, read_table
 
 
 def usable_plots(spark: SparkSession, root: str) -> DataFrame:
-    """(path, category, year, text): plot files with status 'ok', text cleaned."""
-    docs = read_plot_corpus(spark, root).filter(F.col("status") == "ok")
-    return docs.select("path", "category", "year", clean_markup(F.col("text")).alias("text"))
+    """(path, category, year, text): plot files with status 'ok', text cleaned (the cleaned
+    text the status was decided on, so the cleaning runs once)."""
+    docs, _ = cor.plot_corpus(read_table(spark, root, "plot_files"), keep_clean=True)
+    return docs.filter(F.col("status") == "ok").select("path", "category", "year", F.col("clean").alias("text"))
 
 
 _USABLE_CTE = "WITH " + _sql.CORPUS_CTE + """,

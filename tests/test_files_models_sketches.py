@@ -137,3 +137,15 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, data_dir):
     assert "PushedFilters: [In(role, [crew,guest])" in plan
     scan = _plan(graph_jobs.match_edge_endpoints(spark, root))
     assert "ReadSchema: struct<src:bigint,dst:bigint,kind:string>" in scan
+
+
+def test_text_is_cleaned_and_tokenized_once_per_row(spark, data_dir):
+    # The last step of the cleaning chain decodes '&amp;'; the tokenizer extracts \p{L}+.
+    # Each must occur once in the plan: a filter on the status or an inferred emptiness
+    # test pushed below the projection would copy the whole expression.
+    root = f"{data_dir}/sf0.01"
+    for job in (text_jobs.term_counts, text_jobs.bigram_counts, corpus_jobs.classify_documents):
+        plan = _plan(job(spark, root))
+        assert plan.count("&amp;") == 1, job.__name__
+    plan = _plan(text_jobs.term_counts(spark, root))
+    assert plan.count(r"\p{L}+") == 1
