@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelnet.functions import SENTINEL, clean_markup, mentions, strip_space
+from reelnet.session import cut_lineage
 
 # <root>/<category>/<year>/<slug>.txt; root is any first segment, year 1900-2099.
 PLOT_PATH = r"^([^/]+)/([\p{L}_]+)/((?:19|20)[0-9]{2})/([A-Za-z0-9_]+)\.txt$"
@@ -123,7 +124,10 @@ def duplicate_texts(files: DataFrame) -> DataFrame:
     group key is the SHA-256 of the body together with its length."""
     cls = classify_files(files).filter(F.col("status").isin("ok", "truncated"))
     key = F.concat_ws(":", F.sha2(F.col("clean"), 256), F.octet_length("clean").cast("string"))
-    return keep_first(cls, key)
+    # Grouping and joining back both read the keys; storing the small (path, key) rows
+    # once keeps the cleaning of every text to a single pass.
+    keyed = cut_lineage(cls.select("path", key.alias("_dk")))
+    return keep_first(keyed, F.col("_dk"))
 
 
 def duplicate_titles(docs: DataFrame) -> DataFrame:

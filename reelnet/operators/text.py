@@ -91,17 +91,21 @@ def token_lengths(docs: DataFrame, text: str = "text") -> DataFrame:
 def length_summary(lengths: DataFrame, by: str, length: str = "n_tokens") -> DataFrame:
     """(by, n_docs, mean_tokens, min_tokens, max_tokens, median_tokens) with an exact median.
 
-    The median comes from a histogram of lengths per group: a running count over the
-    distinct lengths finds the middle one or two values, so no group's documents are ever
-    collected in one place.
+    Everything comes from a histogram of lengths per group, one row per group and
+    distinct length: a running count over it finds the middle one or two values, so no
+    group's documents are ever collected in one place, and the documents are read by a
+    single aggregate.
     """
     hist = lengths.groupBy(by, length).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(by).orderBy(length).rowsBetween(Window.unboundedPreceding, 0)
     cum = hist.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-    stats = lengths.groupBy(by).agg(F.count(F.lit(1)).alias("n_docs"),
-                                    F.avg(length).alias("mean_tokens"),
-                                    F.min(length).cast("long").alias("min_tokens"),
-                                    F.max(length).cast("long").alias("max_tokens"))
+    known = F.col(length).isNotNull()
+    stats = hist.groupBy(by).agg(
+        F.sum("_c").alias("n_docs"),
+        (F.sum(F.col(length) * F.col("_c")).cast("double")
+         / F.sum(F.when(known, F.col("_c")))).alias("mean_tokens"),
+        F.min(length).cast("long").alias("min_tokens"),
+        F.max(length).cast("long").alias("max_tokens"))
     j = cum.join(stats.select(by, "n_docs"), by)
     lo_pos = F.floor((F.col("n_docs") + 1) / 2)
     hi_pos = F.floor(F.col("n_docs") / 2) + 1

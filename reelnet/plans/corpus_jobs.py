@@ -12,7 +12,7 @@ from reelnet.operators import corpus as cor
 from reelnet.operators.near_duplicates import near_duplicate_groups
 from reelnet.operators.pairs import cooccurrence_network
 from reelnet.plans import _sql
-from reelnet.session import read_table
+from reelnet.session import cut_lineage, read_table
 
 
 def extract_section(spark: SparkSession, root: str) -> DataFrame:
@@ -131,9 +131,9 @@ SELECT DISTINCT path, unnest({_mentions_sql(_sql.clean('content'))}) AS name FRO
 
 
 def _ok_mentions(spark: SparkSession, root: str) -> DataFrame:
-    docs = read_plot_corpus(spark, root).filter(F.col("status") == "ok")
-    return docs.select("path", "category",
-                       F.explode(mentions(clean_markup(F.col("text")))).alias("name"))
+    docs, _ = cor.plot_corpus(read_table(spark, root, "plot_files"), keep_clean=True)
+    return docs.filter(F.col("status") == "ok").select(
+        "path", "category", F.explode(mentions(F.col("clean"))).alias("name"))
 
 
 def mention_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +154,9 @@ FROM m GROUP BY name"""
 
 def mention_network(spark: SparkSession, root: str) -> DataFrame:
     """(name_a, name_b, weight): names cited together in at least two usable plot files."""
-    m = _ok_mentions(spark, root)
+    # The pairing reads the mentions several times (sizes, salting, both join sides);
+    # they are stored once so the texts are cleaned and scanned for names only once.
+    m = cut_lineage(_ok_mentions(spark, root).select("path", "name"))
     net = cooccurrence_network(m, "path", "name", min_weight=2)
     return net.select(F.col("src").alias("name_a"), F.col("dst").alias("name_b"), "weight")
 
@@ -169,8 +171,10 @@ def mention_cast_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """(film_id, n_cited, n_credited, n_matched): cited names of each usable plot against
     the film's credited cast, compared trimmed, case-folded and accent-folded."""
     films = read_table(spark, root, "films")
-    plots = cat.plot_corpus_from_pages(films, read_table(spark, root, "wiki_pages")).filter(
-        F.col("status") == "ok")
+    # Cited names and the credited-cast filter both read the usable plots; extracting
+    # them once keeps the regular expressions over the pages to a single pass.
+    plots = cut_lineage(cat.plot_corpus_from_pages(films, read_table(spark, root, "wiki_pages"))
+                        .filter(F.col("status") == "ok").select("film_id", "plot"))
     cited = plots.select("film_id", F.explode(mentions(F.col("plot"))).alias("_n")).select(
         "film_id", fold_name(F.col("_n")).alias("key")).distinct()
     persons = read_table(spark, root, "persons").select("person_id", "name")
