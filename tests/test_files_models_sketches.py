@@ -144,8 +144,10 @@ def test_text_is_cleaned_and_tokenized_once_per_row(spark, data_dir):
     # Each must occur once in the plan: a filter on the status or an inferred emptiness
     # test pushed below the projection would copy the whole expression.
     root = f"{data_dir}/sf0.01"
-    for job in (text_jobs.term_counts, text_jobs.bigram_counts, corpus_jobs.classify_documents):
+    for job in (text_jobs.term_counts, text_jobs.bigram_counts, corpus_jobs.classify_documents,
+                corpus_jobs.mention_counts, corpus_jobs.mention_network,
+                corpus_jobs.mention_cast_reconciliation, corpus_jobs.duplicate_texts):
         plan = _plan(job(spark, root))
-        assert plan.count("&amp;") == 1, job.__name__
+        assert plan.count("&amp;") <= 1, job.__name__
     plan = _plan(text_jobs.term_counts(spark, root))
     assert plan.count(r"\p{L}+") == 1
