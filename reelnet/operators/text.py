@@ -11,6 +11,8 @@ from reelnet.functions import bigrams, tokens
 from reelnet.session import broadcast_if_small
 
 LEXICON_BROADCAST_ROWS = 2_000_000
+# Largest number of groups whose per-group totals are broadcast in top_terms.
+GROUP_BROADCAST_ROWS = 100_000
 # Scores are summed in fixed point (units of 1e-8) so the mean is exact up to one final
 # division, and independent of partitioning and summation order.
 SCORE_UNITS = 100_000_000
@@ -54,6 +56,10 @@ def top_terms(counts: DataFrame, by: str, k: int, n_groups: int | None = None) -
     df_t = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     if n_groups is None:
         n_groups = counts.select(by).distinct().count()
+    # totals holds one row per group and the group count is known, so below the bound it
+    # is broadcast: a join shuffled on the group would send a whole group to one task.
+    if n_groups <= GROUP_BROADCAST_ROWS:
+        totals = F.broadcast(totals)
     scored = (counts.join(totals, by).join(df_t, "term")
               .select(by, "term",
                       ((F.col("count") / F.col("_total"))

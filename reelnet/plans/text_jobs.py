@@ -121,10 +121,9 @@ def _film_plots(spark: SparkSession, root: str) -> DataFrame:
 def genre_vocabulary_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """(category, term, tfidf, rank): the k most characteristic plot words per catalogue
     category, over films whose extracted plot is usable."""
-    films = read_table(spark, root, "films")
-    catalog = cat.build_catalog(films, read_table(spark, root, "genre_listings"))
-    docs = (_film_plots(spark, root).filter(F.col("status") == "ok")
-            .join(catalog.select("film_id", "category").filter(F.col("category").isNotNull()), "film_id")
+    cats = cat.resolve_category(read_table(spark, root, "genre_listings")).filter(
+        F.col("category").isNotNull())
+    docs = (_film_plots(spark, root).filter(F.col("status") == "ok").join(cats, "film_id")
             .select("film_id", "category", F.col("plot").alias("text")))
     docs = cut_lineage(docs)
     g = docs.select("category").distinct().count()
