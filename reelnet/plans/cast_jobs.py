@@ -96,7 +96,11 @@ def person_network_metrics(spark: SparkSession, root: str) -> DataFrame:
 def hub_neighborhood(spark: SparkSession, root: str) -> DataFrame:
     """(person_id, hop) within two hops of the person with most co-stars (links of two or
     more shared films), ties to the smallest id."""
-    nodes, links = cast_graph(read_table(spark, root, "cast_credits"), min_weight=2)
+    credits = read_table(spark, root, "cast_credits")
+    # Degrees and the two-hop expansion both read the links, so only they are stored;
+    # the node list is read once, by the degree count.
+    nodes = credits.select(F.col("person_id").alias("node_id")).distinct()
+    links = cut_lineage(cast_network(credits, 2).select(F.col("src").alias("u"), F.col("dst").alias("v"), "weight"))
     adj = gr.both_directions(links)
     hub = gr.top_node(me.degrees(nodes, links))
     tiers = gr.neighborhood_tiers(adj, F.broadcast(hub.select(F.col("node_id").alias("seed"))))
