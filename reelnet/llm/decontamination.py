@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelnet.llm.fm_index import FMIndex
-from reelnet.llm.text_arrays import pieces, span_hashes, prefix_hashes, utf8, word_spans, LOWER, words
-from reelnet.session import new_work_path, read_table
+from reelnet.llm.storage import stored
+from reelnet.llm.text_arrays import LOWER, pieces, prefix_hashes, span_hashes, utf8, word_spans, words
+from reelnet.session import read_table
 
 #: Bytes of benchmark text that one pass sends to the executors; more text takes more passes.
 BLOCK_BYTES = 8 << 20
@@ -144,9 +145,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                 yield search_texts(pa.array(texts, pa.large_string()), shared.value)
 
         if block:
-            path = new_work_path(spark, "passages")
-            docs.write.parquet(path)
-            docs = spark.read.parquet(path)
+            docs = stored(docs, "passages")
             docs = docs.withColumn(out_col, F.pandas_udf(_both, FOUND)(text_col, out_col, search(F.col(text_col))))
         else:
             docs = docs.withColumn(out_col, search(F.col(text_col)))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelnet.llm.storage import stored
 from reelnet.llm.text_arrays import pieces, prefix_hashes, span_hashes, utf8
 from reelnet.session import cut_lineage, read_table
 
@@ -139,9 +140,9 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     pieces_of = texts.mapInArrow(cut, "anchor long, content long, id long, mark long, start long, count short")
     repeated = cut_lineage(pieces_of.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"))
-    found = cut_lineage(pieces_of.join(repeated, "anchor"))
+    found = stored(pieces_of.join(repeated, "anchor"), "fragments")
     place = F.struct("id", "start", "mark", "count")
-    distinct = cut_lineage(found.groupBy("anchor", "content").agg(F.min(place).alias("first")))
+    distinct = stored(found.groupBy("anchor", "content").agg(F.min(place).alias("first")), "distinct-fragments")
     # Every occurrence of a fragment after its first one repeats as a whole.
     whole = (found.join(distinct, ["anchor", "content"])
              .filter((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))

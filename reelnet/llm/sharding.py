@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelnet.session import broadcast_if_small, cut_lineage, new_work_path, read_table
+from reelnet.llm.storage import stored
+from reelnet.session import broadcast_if_small, cut_lineage, read_table
 
 #: numpy draws from at most 10 ** 9 rows; more rows are dealt in groups of partitions up to this size.
 GROUP_ROWS = 500_000_000
@@ -48,11 +49,9 @@ def shard_rows(docs: DataFrame, shards: int = 16, seed: int = 29, range_rows: in
     again deals them alike.
     """
     spark = docs.sparkSession
-    path = new_work_path(spark, "dealt")
-    docs.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    stored = spark.read.parquet(path)
+    placed = stored(docs.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()), "dealt")
     block = F.shiftright("_row", 33)
-    counts = sorted(stored.groupBy(block.alias("block")).count().collect())
+    counts = sorted(placed.groupBy(block.alias("block")).count().collect())
     ids = np.array([r["block"] for r in counts], np.int64)
     matrix = communication_matrix(np.array([r["count"] for r in counts], np.int64), shards, seed)
     shared = spark.sparkContext.broadcast((ids, matrix))
@@ -75,7 +74,7 @@ def shard_rows(docs: DataFrame, shards: int = 16, seed: int = 29, range_rows: in
     total = int(matrix.sum())
     ranges = max(1, -(-total // (shards * range_rows)))
     draw = F.xxhash64(F.lit(seed), F.col("_row"))
-    dealt = stored.withColumn("shard", deal("_row")).withColumn("_draw", draw) \
+    dealt = placed.withColumn("shard", deal("_row")).withColumn("_draw", draw) \
         .withColumn("_range", F.pmod(F.shiftright("_draw", 8), F.lit(ranges)))
     sizes = dealt.groupBy("shard", "_range").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("shard").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
