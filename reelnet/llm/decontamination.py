@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelnet.llm.fm_index import FMIndex
-from reelnet.llm.storage import stored
+from reelnet.llm.storage import keep_batches_small, stored
 from reelnet.llm.text_arrays import LOWER, pieces, prefix_hashes, span_hashes, utf8, word_spans, words
 from reelnet.session import read_table
 
@@ -131,6 +131,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     several passes, each over a stored copy of the last pass's rows.
     """
     spark = docs.sparkSession
+    keep_batches_small(spark)
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text).alias("text")).dropna()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelnet.llm.storage import keep_batches_small
 from reelnet.session import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -203,5 +204,6 @@ def visible_text(html: Column) -> Column:
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Visible text of every fetched page."""
+    keep_batches_small(spark)
     pages = read_table(spark, root, "pages")
     return pages.select("page_id", visible_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))

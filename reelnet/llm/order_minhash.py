@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelnet.llm.storage import keep_batches_small
 from reelnet.llm.text_arrays import mix, pieces, shingles, utf8, words
 from reelnet.session import new_work_path, read_table
 
@@ -103,6 +104,7 @@ def compare_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     waits until the first of the next range is known: one row for each task is compared afterwards.
     """
     spark = docs.sparkSession
+    keep_batches_small(spark)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held = TaskContext.get().partitionId(), None

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelnet.llm.storage import keep_batches_small
 from reelnet.llm.text_arrays import pieces, utf8
 from reelnet.session import read_table
 
@@ -170,6 +171,7 @@ def score_quality(docs: DataFrame, net: ByteConvNet, text_col: str = "text", out
 
     A null text is scored as an empty one.  All other columns stay; a column named ``out_col`` is replaced.
     """
+    keep_batches_small(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     @F.pandas_udf("double")

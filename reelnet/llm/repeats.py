@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelnet.llm.storage import stored
+from reelnet.llm.storage import keep_batches_small, stored
 from reelnet.llm.text_arrays import pieces, prefix_hashes, span_hashes, utf8
 from reelnet.session import cut_lineage, read_table
 
@@ -125,6 +125,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``mark`` is the text's CRC-32, which tells apart texts that share an id.  Earlier means a smaller id,
     or the same id and an earlier start.  Null ids count as the smallest number, null texts as empty.
     """
+    keep_batches_small(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"),
                         F.crc32(F.coalesce(F.col(text_col), F.lit(""))).alias("mark"), F.col(text_col).alias("body"))
 

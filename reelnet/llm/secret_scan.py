@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelnet.llm.storage import keep_batches_small
 from reelnet.session import read_table
 
 KINDS = ("assign", "access", "hex", "literal")
@@ -107,6 +108,7 @@ def find_secrets(text: Column) -> Column:
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Findings of every document: counts by pattern, a digest of the plain ones, and all spans."""
+    keep_batches_small(spark)
     found = read_table(spark, root, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     join = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
