@@ -117,7 +117,7 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     left = (offsets[1:][text] - np.arange(n)) if n else np.zeros(0, np.int64)
     for i in range(size):
         part = np.zeros(n, np.uint64)
-        part[:n - i] = hashes[i:] if i else hashes
+        part[:max(0, n - i)] = hashes[i:]
         part[left <= i] = 0
         total = total * np.uint64(_BASE) + part
     keep = left >= size

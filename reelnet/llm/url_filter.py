@@ -51,14 +51,14 @@ FEATURES = ["_length", "_host_length", "_depth", "_labels", "_digits", "_entropy
 def with_features(urls: DataFrame, url: Column) -> DataFrame:
     """Lexical features of each URL, and the keys of its suffix statistics."""
     text = F.coalesce(url, F.lit(""))
-    length = F.length(text)
-    share = lambda c: (length - F.length(F.replace(text, c, F.lit("")))) / length
+    length, some = F.length(text), F.greatest(F.length(text), F.lit(1))
+    share = lambda c: (length - F.length(F.replace(text, c, F.lit("")))) / some
     entropy = F.aggregate(F.array_distinct(F.split(text, "")), F.lit(0.0),
                           lambda total, c: total - F.when(share(c) > 0, share(c) * F.log2(share(c))).otherwise(0.0))
     count = lambda column, pattern: F.regexp_count(column, F.lit(pattern)).cast("double")
     return urls.withColumns({
         "_length": length.cast("double"), "_host_length": F.length("host").cast("double"), "_depth": count(F.col("path"), "/[^/]"),
-        "_labels": count(F.col("host"), r"[^.]+"), "_digits": F.coalesce(count(text, "[0-9]") / length, F.lit(0.0)),
+        "_labels": count(F.col("host"), r"[^.]+"), "_digits": count(text, "[0-9]") / some,
         "_entropy": F.when(length > 0, entropy).otherwise(0.0), "_parameters": count(text, "[?&][^=&#]+="), "_hyphens": count(text, "[-_%]"),
         "_suffix": F.regexp_extract("host", r"[^.]*$", 0), "_segment": F.regexp_extract("path", r"^/([^/]*)/", 1)})
 
