@@ -47,7 +47,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, key: str = "node_id
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every strictly larger neighbour of u to the minimum of u's closed neighbourhood."""
     adj = both_directions(e, "a", "b")
-    m = adj.groupBy("src").agg(F.min("dst").alias("_m"))
+    m = cut_lineage(adj.groupBy("src").agg(F.min("dst").alias("_m")))  # stored, so that Spark can split a hub's links
     j = adj.join(m, "src").filter(F.col("dst") > F.col("src"))
     out = j.select(F.col("dst").alias("x"), F.least(F.col("src"), F.col("_m")).alias("y"))
     return out.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")) \
@@ -56,7 +56,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link u and each of its smaller neighbours to the minimum of those neighbours."""
-    m = e.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("_m"))
+    m = cut_lineage(e.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("_m")))
     j = e.join(m, e["b"] == m["u"])
     linked = j.select(F.col("a").alias("x"), F.col("_m").alias("y"))
     own = m.select(F.col("u").alias("x"), F.col("_m").alias("y"))
@@ -84,7 +84,7 @@ def shortest_paths(links: DataFrame, seeds: DataFrame, max_hops: int | None = No
     checked only against the two previous ones, never against everything visited.
     With ``keep_levels`` the list of per-hop frontiers is returned as well.
     """
-    adj = cut_lineage(both_directions(links).repartition("src"))
+    adj = cut_lineage(both_directions(links))
     s = seeds.select(F.col(seeds.columns[0]).alias("seed")).distinct()
     level0 = cut_lineage(s.select("seed", F.col("seed").alias(key), F.lit(1.0).alias("n_paths")))
     levels = [level0]
@@ -200,7 +200,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, rounds:
     k = deg.filter(F.col("degree") == 0).count()
     out_w = (both_directions(links)
              .join(deg.select(F.col(key).alias("src"), (1.0 / F.col("degree")).alias("_w")), "src"))
-    out_w = cut_lineage(out_w.repartition("src"))
+    out_w = cut_lineage(out_w)
     base = (1 - damping) / n
     rank = cut_lineage(deg.select(key, F.lit(1.0 / n).alias("rank")))
     r_iso = 1.0 / n
@@ -226,7 +226,7 @@ def label_propagation(nodes: DataFrame, links: DataFrame, rounds: int = 5,
     """
     voters = both_directions(links).unionByName(
         nodes.select(F.col(key).alias("src"), F.col(key).alias("dst")))
-    voters = cut_lineage(voters.repartition("dst"))
+    voters = cut_lineage(voters)
     labels = cut_lineage(nodes.select(key, F.col(key).alias("label")))
     for _ in range(rounds):
         votes = (voters.join(labels.select(F.col(key).alias("dst"), "label"), "dst")

@@ -2,14 +2,12 @@
 
 Word 3-shingles come from Spark ML's ``NGram`` and are hashed into a sparse binary vector;
 Spark ML's ``MinHashLSH`` computes the signature inside each row in compiled code, so
-this step needs no shuffle.  Signatures are cut into bands; documents sharing a band
-bucket are linked to that bucket, and connected components of the document-bucket graph
-form the candidate clusters.  No list of candidate pairs is ever built, so a bucket
-holding a large share of all documents costs one star in the graph, not the square of
-its size.  Each member is then kept only if its signature agrees with that of the
-cluster's kept document (smallest key) on at least ``threshold`` of the positions, an
-unbiased estimate of their Jaccard similarity.  Signatures are materialised once, since
-every later step reads them.
+this step needs no shuffle.  Signatures are cut into bands, and each document of a band
+bucket is compared with the bucket's leader, its smallest key: they are linked if their
+signatures agree on at least ``threshold`` of the positions, an unbiased estimate of their
+Jaccard similarity.  Documents unlike the leader are compared among themselves in the next
+round, until every bucket is settled, so no bucket is ever expanded into all its pairs.
+Groups are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -43,11 +41,11 @@ def signatures(docs: DataFrame, key: str, text: str, num_hashes: int, k: int = 3
 
 def near_duplicate_groups(docs: DataFrame, key: str = "path", text: str = "text",
                           threshold: float = 0.8, bands: int = 16, rows: int = 4) -> DataFrame:
-    """(key, keep_key, similarity): documents whose estimated Jaccard similarity of word
-    3-shingles to their group's kept document is at least ``threshold``.
+    """(key, keep_key, similarity): documents linked, directly or through others, by an
+    estimated Jaccard similarity of word 3-shingles of at least ``threshold``.
 
-    keep_key is the smallest key of the group; the kept document has a row with
-    similarity 1.0.  Only groups of two or more documents are returned.
+    keep_key is the smallest key of the group and similarity the estimate for that document;
+    the kept document has a row with similarity 1.0.  Only groups of two or more documents are returned.
     """
     k = bands * rows
     sig = cut_lineage(signatures(docs, key, text, k))
@@ -56,20 +54,26 @@ def near_duplicate_groups(docs: DataFrame, key: str = "path", text: str = "text"
         lambda b: F.xxhash64(b, F.slice(F.col("_sig"), b * rows + 1, rows)))).alias("_band", "_bucket"))
     banded = banded.select("_key", F.concat_ws(":", F.col("_band").cast("string"),
                                                F.col("_bucket").cast("string")).alias("_bucket"))
-    shared = (banded.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-              .select("_bucket"))
-    links = banded.join(shared, "_bucket").select(
-        F.concat(F.lit("d"), F.col("_key").cast("string")).alias("u"),
-        F.concat(F.lit("b"), F.col("_bucket")).alias("v")).distinct()
-    ends = links.select(F.col("u").alias("node_id")).unionByName(links.select(F.col("v").alias("node_id"))).distinct()
-    comp = connected_components(ends, links.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")))
-    members = (comp.filter(F.col("node_id").startswith("d"))
-               .select(F.expr("substring(node_id, 2)").alias("_skey"), "component"))
-    members = members.join(sig.select(F.col("_key").cast("string").alias("_skey"), "_key", "_sig"), "_skey")
+    size = F.size(F.filter(F.zip_with("_sig", "_lead_sig", lambda a, b: a == b), lambda x: x))
+    entries, links = cut_lineage(banded), None
+    while True:
+        leaders = cut_lineage(entries.groupBy("_bucket").agg(F.min("_key").alias("_lead"), F.count(F.lit(1)).alias("_n"))
+                              .filter("_n > 1").drop("_n"))
+        if leaders.isEmpty():
+            break
+        led = entries.join(leaders, "_bucket").filter(F.col("_key") != F.col("_lead"))
+        pairs = led.select("_key", "_lead").distinct()
+        like = cut_lineage(pairs.join(sig, "_key").join(sig.select(F.col("_key").alias("_lead"), F.col("_sig").alias("_lead_sig")), "_lead")
+                           .filter(size >= threshold * k).select("_key", "_lead"))
+        links = like if links is None else links.union(like)
+        entries = cut_lineage(led.join(like, ["_key", "_lead"], "left_anti").select("_key", "_bucket"))
+    if links is None:
+        links = sig.select("_key", F.col("_key").alias("_lead")).limit(0)
+    links = cut_lineage(links.select(F.least("_key", "_lead").alias("u"), F.greatest("_key", "_lead").alias("v")).distinct())
+    ends = links.select(F.col("u").alias("_key")).union(links.select("v")).distinct()
+    members = connected_components(ends, links, "_key").select("_key", "component").join(sig, "_key")
     keep = members.groupBy("component").agg(F.min(F.struct(F.col("_key"), F.col("_sig"))).alias("_k"))
     j = members.join(keep, "component")
     agree = F.size(F.filter(F.zip_with("_sig", F.col("_k._sig"), lambda a, b: a == b), lambda x: x)) / F.lit(float(k))
     scored = j.select(F.col("_key").alias(key), F.col("_k._key").alias("keep_" + key), agree.alias("similarity"))
-    kept = scored.filter(F.col("similarity") >= threshold)
-    sizes = kept.groupBy("keep_" + key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    return kept.join(sizes.select("keep_" + key), "keep_" + key).select(key, "keep_" + key, "similarity")
+    return scored

@@ -14,7 +14,8 @@ def outcome_association(df: DataFrame, features: Sequence[str], outcomes: Sequen
 
     Features and outcomes are unpivoted into long form, so all pairs are one grouped
     aggregate; pearson is the population correlation and slope the least-squares slope of
-    outcome on feature.  Both are NULL, not an error, when n < 2 or a variance is 0.
+    outcome on feature.  Both are NULL, not an error, when n < 2 or a variance is 0.  A group
+    without any such row has n = 0.
     """
     cols = list(by)
     long = df.select(*cols,
@@ -24,10 +25,11 @@ def outcome_association(df: DataFrame, features: Sequence[str], outcomes: Sequen
     long = long.select(*cols, "_f.feature", "_f.x",
                        F.explode(F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(f"_o_{o}").alias("y"))
                                             for o in outcomes])).alias("_o"))
-    long = long.select(*cols, "feature", "_o.outcome", "x", "_o.y").filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
+    long = long.select(*cols, "feature", "_o.outcome", "x", "_o.y")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y")
+    long = long.withColumns({"x": F.when(both, F.col("x")), "y": F.when(both, F.col("y"))})
     agg = long.groupBy(*cols, "feature", "outcome").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("_cov"),
+        F.count("x").alias("n"), F.covar_pop("x", "y").alias("_cov"),
         F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return agg.select(*cols, "feature", "outcome", "n",

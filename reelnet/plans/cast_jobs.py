@@ -13,7 +13,7 @@ from reelnet.operators import iterative as it
 from reelnet.operators import metrics as me
 from reelnet.operators.pairs import cooccurrence_network, oversized_groups
 from reelnet.plans._sql import category_cte
-from reelnet.session import cut_lineage, new_work_path, read_table
+from reelnet.session import cut_lineage, new_work_path, read_table, write_beside
 
 log = logging.getLogger(__name__)
 
@@ -61,11 +61,16 @@ net AS (SELECT a.person_id AS src, b.person_id AS dst, count(*) AS weight
 BUILD_CAST_NETWORK_SQL = "WITH " + _cast_pairs_sql(1) + " SELECT src, dst, weight FROM net"
 
 
-def build_film_network(spark: SparkSession, root: str, max_group_size: int = 1000) -> DataFrame:
-    """(src, dst, weight): films sharing cast members, people with more than
-    ``max_group_size`` films left out (and logged with their film counts)."""
+def build_film_network(spark: SparkSession, root: str, max_group_size: int = 1000,
+                       left_out: str | None = None) -> DataFrame:
+    """(src, dst, weight): films sharing cast members, without people of more than
+    ``max_group_size`` films.
+
+    Those people are written to ``left_out`` with their film counts (by default to a new
+    folder ``left-out-people-...`` under the shared one).
+    """
     credits = read_table(spark, root, "cast_credits")
-    dropped = oversized_groups(credits, "person_id", "film_id", max_group_size)
+    dropped = write_beside(oversized_groups(credits, "person_id", "film_id", max_group_size), left_out, "left-out-people")
     n_dropped = dropped.count()
     if n_dropped:
         log.warning("%d prolific people left out of the film network", n_dropped)
@@ -171,15 +176,16 @@ def yearly_network_metrics(spark: SparkSession, root: str) -> DataFrame:
 def top_people_by_pagerank(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """(category, position, person_id, rank): the k best-ranked people per film category.
 
-    Ranks equal to 12 decimal places count as ties and go to the smaller person_id, so the
-    order does not depend on the summation order of the rounds.
+    Ranks that differ by less than a billionth of the mean rank count as ties and go to the
+    smaller person_id, so the order does not depend on the summation order of the rounds and
+    stays as fine in a large network as in a small one.
     """
     credits = read_table(spark, root, "cast_credits")
     nodes, links = cast_graph(credits, min_weight=1)
     pr = it.pagerank(nodes, links).select(F.col("node_id").alias("person_id"), "rank")
     pc = _person_categories(spark, root).select("person_id", "category").distinct()
     j = pc.join(pr, "person_id")
-    w = Window.partitionBy("category").orderBy(F.round("rank", 12).desc(), F.col("person_id").asc())
+    w = Window.partitionBy("category").orderBy(F.round(F.col("rank") * nodes.count(), 9).desc(), F.col("person_id").asc())
     return (j.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
             .select("category", F.col("position").cast("int"), "person_id", "rank"))
 
@@ -226,7 +232,7 @@ TOP_PEOPLE_BY_PAGERANK_SQL = _cast_pagerank_sql() + """,
 pc AS (SELECT DISTINCT c.person_id, cats.category FROM cast_credits c JOIN cats USING (film_id)
        WHERE cats.category IS NOT NULL),
 ranked AS (SELECT pc.category, pc.person_id, r10.rank,
-                  row_number() OVER (PARTITION BY pc.category ORDER BY round(r10.rank, 12) DESC, pc.person_id) AS position
+                  row_number() OVER (PARTITION BY pc.category ORDER BY round(r10.rank * (SELECT count(*) FROM nodes), 9) DESC, pc.person_id) AS position
            FROM pc JOIN r10 ON r10.node_id = pc.person_id)
 SELECT category, CAST(position AS INTEGER) AS position, person_id, rank FROM ranked WHERE position <= 10"""
 

@@ -12,7 +12,7 @@ from reelnet.operators import corpus as cor
 from reelnet.operators.near_duplicates import near_duplicate_groups
 from reelnet.operators.pairs import cooccurrence_network
 from reelnet.plans import _sql
-from reelnet.session import cut_lineage, read_table
+from reelnet.session import cut_lineage, read_table, write_beside
 
 
 def extract_section(spark: SparkSession, root: str) -> DataFrame:
@@ -66,9 +66,15 @@ CLASSIFY_DOCUMENTS_SQL = (f"SELECT path, {_sql.status('content', _sql.clean('con
                           f"FROM plot_files")
 
 
-def read_plot_corpus(spark: SparkSession, root: str, categories=None, years=None) -> DataFrame:
-    """(path, category, year, slug, text, status) for plot files with a valid path."""
-    docs, _ = cor.plot_corpus(read_table(spark, root, "plot_files"), categories, years)
+def read_plot_corpus(spark: SparkSession, root: str, categories=None, years=None,
+                     rejected: str | None = None) -> DataFrame:
+    """(path, category, year, slug, text, status) for plot files with a valid path.
+
+    Invalid paths are written to ``rejected`` with the reason (by default to a new folder
+    ``rejected-paths-...`` under the shared one).
+    """
+    docs, invalid = cor.plot_corpus(read_table(spark, root, "plot_files"), categories, years)
+    write_beside(invalid, rejected, "rejected-paths")
     return docs
 
 
@@ -214,14 +220,12 @@ FROM ok""")
 def extract_plot_corpus(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """(film_id, plot, status): the project's corpus, one cleaned plot per catalogue film.
 
-    With ``out`` the corpus is also written there as a Parquet table.
+    The corpus is written to ``out`` as a Parquet table (by default to a new folder
+    ``plot-corpus-...`` under the shared one) and read back.
     """
     films = read_table(spark, root, "films")
     corpus = cat.plot_corpus_from_pages(films, read_table(spark, root, "wiki_pages"))
-    if out:
-        corpus.write.mode("errorifexists").parquet(out)
-        return spark.read.schema(corpus.schema).parquet(out)
-    return corpus
+    return write_beside(corpus, out, "plot-corpus")
 
 
 EXTRACT_PLOT_CORPUS_SQL = "WITH " + _sql.PLOT_CORPUS_CTES + " SELECT film_id, plot, status FROM plot_corpus"

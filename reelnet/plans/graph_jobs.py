@@ -13,7 +13,7 @@ from reelnet.operators import graph as gr
 from reelnet.operators import iterative as it
 from reelnet.operators import metrics as me
 from reelnet.operators import selection as sel
-from reelnet.session import cut_lineage, new_work_path, read_table
+from reelnet.session import cut_lineage, new_work_path, read_table, write_beside
 
 
 def _nodes_edges(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -39,10 +39,15 @@ LINKS_SQL = """SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v FRO
   WHERE src <> dst AND src IN (SELECT node_id FROM graph_nodes) AND dst IN (SELECT node_id FROM graph_nodes)"""
 
 
-def load_graph(spark: SparkSession, root: str) -> DataFrame:
-    """Edges whose both ends are known nodes, unchanged; fails if a node id repeats."""
+def load_graph(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
+    """Edges whose both ends are known nodes, unchanged; fails if a node id repeats.
+
+    Edges with an unknown end are written to ``rejected`` with the missing id (by default to
+    a new folder ``rejected-edges-...`` under the shared one).
+    """
     nodes, edges = _nodes_edges(spark, root)
-    kept, _ = gr.load_graph(nodes, edges)
+    kept, unknown = gr.load_graph(nodes, edges)
+    write_beside(unknown, rejected, "rejected-edges")
     return kept
 
 
@@ -151,10 +156,15 @@ UNION SELECT dst FROM graph_edges WHERE kind IN ('stage') AND kind <> ''"""
 
 
 def filter_graph(spark: SparkSession, root: str, item: str = "edge", prop: str = "kind",
-                 values=("short",), on_empty: str = "all") -> DataFrame:
-    """Visible nodes after filtering by an edge or node property (edge kind 'short' by default)."""
+                 values=("short",), on_empty: str = "all", edges_out: str | None = None) -> DataFrame:
+    """Visible nodes after filtering by an edge or node property (edge kind 'short' by default).
+
+    The visible edges are written to ``edges_out`` (by default to a new folder
+    ``visible-edges-...`` under the shared one).
+    """
     nodes, edges = _nodes_edges(spark, root)
-    vis_nodes, _ = sel.filter_graph(nodes, edges, item, prop, list(values), on_empty=on_empty)
+    vis_nodes, vis_edges = sel.filter_graph(nodes, edges, item, prop, list(values), on_empty=on_empty)
+    write_beside(vis_edges, edges_out, "visible-edges")
     return vis_nodes.select("node_id", "label", "color", "role", "score")
 
 

@@ -208,7 +208,7 @@ def text_success_study(spark: SparkSession, root: str) -> DataFrame:
     catalog = cat.build_catalog(films, read_table(spark, root, "genre_listings"))
     df = (feats.drop("category").join(catalog.select("film_id", "category"), "film_id")
           .filter(F.col("category").isNotNull()))
-    res = outcome_association(df, ["sentiment", "n_tokens"], ["rating", "box_office_usd"], by=["category"])
+    res = outcome_association(df, ["sentiment", "n_tokens"], ["rating", "box_office_usd"], by=["category"]).filter("n > 0")
     return res.select("category", "feature", "outcome", "n", "pearson", "slope")
 
 
@@ -216,7 +216,7 @@ def network_success_study(spark: SparkSession, root: str) -> DataFrame:
     """(feature, outcome, n, pearson, slope): cast size and cast connectedness against
     rating and box office over all films."""
     feats = film_features(spark, root)
-    res = outcome_association(feats, ["cast_size", "mean_cast_degree"], ["rating", "box_office_usd"])
+    res = outcome_association(feats, ["cast_size", "mean_cast_degree"], ["rating", "box_office_usd"]).filter("n > 0")
     return res.select("feature", "outcome", "n", "pearson", "slope")
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,13 +24,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "reelnet", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "reelnet", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution, skew-join handling and the RocksDB state store."""
+    """A session with adaptive execution, skew-join handling and the RocksDB state store.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -60,6 +67,14 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_beside(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Write a job's second result to ``path``, or to a new folder under the shared one, and read it back."""
+    path = path or new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    log.info("%s written to %s", name, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder, ending its lineage there."""
     shared_dir(df.sparkSession)

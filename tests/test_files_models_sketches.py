@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelnet.operators.corpus import plot_corpus
 from reelnet.operators.near_duplicates import near_duplicate_groups
-from reelnet.plans import catalog_jobs, corpus_jobs, export_jobs, graph_jobs, model_jobs, text_jobs
+from reelnet.plans import cast_jobs, catalog_jobs, corpus_jobs, export_jobs, graph_jobs, model_jobs, text_jobs
 from reelnet.sources.plot_folder import fit_name, read_plot_folder, write_plot_folder
 
 
@@ -151,3 +151,28 @@ def test_text_is_cleaned_and_tokenized_once_per_row(spark, data_dir):
         assert plan.count("&amp;") <= 1, job.__name__
     plan = _plan(text_jobs.term_counts(spark, root))
     assert plan.count(r"\p{L}+") == 1
+
+
+def test_near_copies_survive_a_third_text_that_resembles_one_of_them(spark):
+    # Invented texts: "a" shares its first 130 words with "b", and "c" is "b" with a word added.
+    def word(i, prefix):
+        return prefix + "".join(chr(97 + int(d)) for d in str(i))
+    base = [word(i, "al") for i in range(200)]
+    half = base[:130] + [word(i, "ga") for i in range(70)]
+    rows = [("a", " ".join(half)), ("b", " ".join(base)), ("c", " ".join(base + ["end"]))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {(r.path, r.keep_path) for r in got} == {("b", "b"), ("c", "b")}
+
+
+def test_jobs_write_their_second_results(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    graph_jobs.load_graph(spark, root, rejected=f"{tmp_path}/edges")
+    corpus_jobs.read_plot_corpus(spark, root, rejected=f"{tmp_path}/paths")
+    shown = {r.node_id for r in graph_jobs.filter_graph(spark, root, edges_out=f"{tmp_path}/visible").collect()}
+    cast_jobs.build_film_network(spark, root, max_group_size=5, left_out=f"{tmp_path}/people")
+    known = {r.node_id for r in spark.read.parquet(f"{root}/graph_nodes.parquet").collect()}
+    assert all(r.src not in known or r.dst not in known for r in spark.read.parquet(f"{tmp_path}/edges").collect())
+    assert "reason" in spark.read.parquet(f"{tmp_path}/paths").columns
+    visible = spark.read.parquet(f"{tmp_path}/visible").collect()
+    assert visible and all(r.src in shown and r.dst in shown for r in visible)
+    assert all(r.n_members > 5 for r in spark.read.parquet(f"{tmp_path}/people").collect())
