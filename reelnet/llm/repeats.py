@@ -6,6 +6,10 @@ one form a fragment.  Fragments whose hash is unique hold nothing that repeats.
 together by hash: the Burrows-Wheeler transform of the distinct ones is extended backwards, breadth
 first, so that boundaries between suffixes appear in the order of their common prefix.  Extension stops
 at 100 bytes, and suffixes without a boundary between them begin with the same 100 bytes.
+
+The edge of a very common passage gives one hash with as many fragments as documents hold the passage.
+Such a hash is not indexed in one task: its fragments are taken apart into strings, which Spark groups
+by their own hashes.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ LENGTH, ANCHOR = 100, 32
 _SPAN = LENGTH - ANCHOR + 1
 #: Bytes of fragments in one index; fragments with the same hash stay together.
 INDEX_BYTES = 2 << 20
+#: Distinct fragments with one hash that are indexed together; those of more are compared string by string.
+INDEX_FRAGMENTS = 10_000
 
 
 def fragments(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:
@@ -119,7 +125,28 @@ def later_strings(doc: np.ndarray, start: np.ndarray, count: np.ndarray, bodies:
     return later
 
 
-def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def later_single_strings(bodies: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(id, mark, start, count): every string of the fragments that also starts earlier, each as a run of one."""
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, marks, start, count = (np.asarray(batch.column(c)) for c in ("id", "mark", "start", "count"))
+            sizes = count + length - 1
+            owner = np.repeat(np.arange(len(ids)), count)
+            step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+            at = (np.cumsum(sizes) - sizes)[owner] + step
+            sums = prefix_hashes(np.frombuffer(b"".join(batch.column("body").to_pylist()), np.uint8))
+            yield pa.record_batch([pa.array(x) for x in (span_hashes(sums, at, at + length).astype(np.int64), ids[owner], marks[owner],
+                                                         start[owner] + step)], ["string", "id", "mark", "start"])
+
+    strings = bodies.select("id", "mark", "start", "count", "body").mapInArrow(take_apart, "string long, id long, mark long, start long")
+    repeated = cut_lineage(strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+                           .filter("n > 1").select("string", "first"))
+    return (strings.join(repeated, "string").filter((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
+            .select("id", "mark", "start", F.lit(1).cast("long").alias("count")))
+
+
+def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 index_fragments: int = INDEX_FRAGMENTS) -> DataFrame:
     """(id, mark, spans): runs of 100-byte strings that also start earlier, as arrays of first and count.
 
     ``mark`` is the text's CRC-32, which tells apart texts that share an id.  Earlier means a smaller id,
@@ -149,12 +176,16 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .filter((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
              .select("id", "mark", "start", F.col("count").cast("long").alias("count")))
 
-    shared = cut_lineage(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"))
-    wanted = (distinct.join(shared, "anchor").select("anchor", "first.*").groupBy("id", "mark")
-              .agg(F.collect_list(F.struct("anchor", "start", "count")).alias("wanted")))
+    shared = cut_lineage(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+                         .select("anchor", (F.col("n") > index_fragments).alias("common")))
+    wanted = (distinct.join(shared, "anchor").select("anchor", "common", "first.*").groupBy("id", "mark")
+              .agg(F.collect_list(F.struct("anchor", "common", "start", "count")).alias("wanted")))
     body = F.substring(F.encode("body", "utf-8"), F.col("f.start").cast("int") + 1, F.col("f.count").cast("int") + LENGTH - 1)
     bodies = (texts.join(wanted, ["id", "mark"]).select("id", "mark", "body", F.explode("wanted").alias("f"))
-              .select("f.anchor", "id", "mark", "f.start", F.col("f.count").cast("long").alias("count"), body.alias("body")).distinct())
+              .select("f.anchor", "id", "mark", "f.start", F.col("f.count").cast("long").alias("count"), body.alias("body"), "f.common").distinct())
+    any_common = not shared.filter("common").isEmpty()
+    if any_common:
+        bodies = stored(bodies, "fragment-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_anchor(batches):
@@ -169,8 +200,10 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.record_batch([pa.array(x) for x in (ids[of], marks[of], start[of] + runs - (np.cumsum(count) - count)[of], size)],
                                   ["id", "mark", "start", "count"])
 
-    partly = (bodies.repartition("anchor").sortWithinPartitions("anchor")
+    partly = (bodies.filter("not common").drop("common").repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(compare, "id long, mark long, start long, count long"))
+    if any_common:
+        partly = partly.union(later_single_strings(bodies.filter("common")))
     return whole.union(partly).groupBy("id", "mark").agg(F.collect_set(F.struct("start", "count")).alias("spans"))
 
 
@@ -191,9 +224,10 @@ def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                index_fragments: int = INDEX_FRAGMENTS) -> DataFrame:
     """Every document with its bytes, removed bytes, removed runs, and the bytes that are left (``kept``)."""
-    spans = find_repeats(docs, id_col, text_col).withColumnsRenamed({"id": "_id", "mark": "_mark"})
+    spans = find_repeats(docs, id_col, text_col, index_fragments).withColumnsRenamed({"id": "_id", "mark": "_mark"})
     keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))),
                               "_mark": F.crc32(F.coalesce(F.col(text_col), F.lit("")))})
 
