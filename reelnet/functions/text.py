@@ -26,6 +26,12 @@ def bigrams(toks: Column) -> Column:
                       lambda a, b: F.concat_ws(" ", a, b))
 
 
+def word_sequences(toks: Column, n: int) -> Column:
+    """Every ``n`` consecutive tokens joined by spaces; none where there are fewer."""
+    starts = F.slice(toks, 1, F.greatest(F.size(toks) - (n - 1), F.lit(0)))
+    return F.transform(starts, lambda _, i: F.array_join(F.slice(toks, i + 1, n), " "))
+
+
 def mentions(text: Column) -> Column:
     """Distinct person names cited in parentheses, such as 'Character (Actor Name)'.
 

@@ -110,12 +110,12 @@ def keep_first(rows: DataFrame, key: Column, path: str = "path") -> DataFrame:
     """(path, keep_path) for rows whose key is shared with another row; keep_path is the
     smallest path of the group.
 
-    Group sizes and minima come from one map-side-combined aggregate that is joined back on
-    the key, so a very large group never has to sit in a single window partition.
+    Group sizes and minima come from one map-side-combined aggregate that is stored and joined
+    back on the key: Spark can then split the rows of a very large group among tasks.
     """
     keyed = rows.select(F.col(path).alias("path"), key.alias("_k")).filter(F.col("_k").isNotNull())
-    groups = (keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"), F.min("path").alias("keep_path"))
-              .filter(F.col("_n") > 1))
+    groups = cut_lineage(keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"), F.min("path").alias("keep_path"))
+                         .filter(F.col("_n") > 1))
     return keyed.join(groups, "_k").select("path", "keep_path")
 
 
@@ -139,8 +139,8 @@ def duplicate_titles(docs: DataFrame) -> DataFrame:
 
 
 def mention_rows(files: DataFrame, path: str = "path", content: str = "content",
-                 cleaned: bool = False) -> DataFrame:
-    """(path, name): one row per file and distinct cited name."""
+                 cleaned: bool = False, known: DataFrame | None = None) -> DataFrame:
+    """(path, name): one row per file and distinct cited name; with ``known``, only names in its column ``name``."""
     text = F.col(content) if cleaned else clean_markup(F.col(content))
-    return files.select(F.col(path).alias("path"),
-                        F.explode(mentions(text)).alias("name"))
+    cited = files.select(F.col(path).alias("path"), F.explode(mentions(text)).alias("name"))
+    return cited if known is None else cited.join(known.select("name"), "name", "left_semi").select("path", "name")

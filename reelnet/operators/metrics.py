@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelnet.operators.graph import both_directions
+from reelnet.session import cut_lineage
 
 
 def degrees(nodes: DataFrame, links: DataFrame, key: str = "node_id") -> DataFrame:
@@ -55,9 +56,10 @@ def triangles(nodes: DataFrame, links: DataFrame, key: str = "node_id") -> DataF
     Each link is oriented from the end with the smaller (degree, id) to the larger one.
     Wedges are formed only at their lowest end, whose out-degree is at most sqrt(2m), so
     no high-degree node ever has to pair up its whole neighbourhood, and each triangle is
-    found exactly once.
+    found exactly once.  Degrees are stored before the joins, so that Spark can split the links
+    of a hub.
     """
-    deg = degrees(nodes, links, key)
+    deg = cut_lineage(degrees(nodes, links, key))
     rank_u = deg.select(F.col(key).alias("u"), F.struct("degree", key).alias("ru"))
     rank_v = deg.select(F.col(key).alias("v"), F.struct("degree", key).alias("rv"))
     ranked = links.join(rank_u, "u").join(rank_v, "v")
@@ -103,8 +105,11 @@ def pearson_finish(n="n") -> tuple:
 
 
 def degree_assortativity(nodes: DataFrame, links: DataFrame, key: str = "node_id") -> DataFrame:
-    """One row: r, the Pearson correlation of end degrees over links in both directions."""
-    deg = degrees(nodes, links, key)
+    """One row: r, the Pearson correlation of end degrees over links in both directions.
+
+    Degrees are stored before the joins, so that Spark can split the links of a hub.
+    """
+    deg = cut_lineage(degrees(nodes, links, key))
     pairs = (both_directions(links)
              .join(deg.select(F.col(key).alias("src"), F.col("degree").alias("x")), "src")
              .join(deg.select(F.col(key).alias("dst"), F.col("degree").alias("y")), "dst"))

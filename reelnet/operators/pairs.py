@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelnet.session import cut_lineage
+
 DEFAULT_CHUNK = 2048
 
 
@@ -19,7 +21,7 @@ def group_pairs(memberships: DataFrame, group: str, member: str, chunk: int = DE
     """(group, a, b) for every pair a < b of distinct members of a group."""
     m = (memberships.select(F.col(group).alias("g"), F.col(member).alias("m"))
          .filter(F.col("g").isNotNull() & F.col("m").isNotNull()).distinct())
-    sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = cut_lineage(m.groupBy("g").agg(F.count(F.lit(1)).alias("_n")))  # stored, so that the join can split a huge group
     salted = (m.join(sizes, "g")
               .withColumn("_slices", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk))).cast("int"))
               .filter(F.col("_n") > 1))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelnet.functions import bigrams, tokens
+from reelnet.functions import bigrams, tokens, word_sequences
 from reelnet.session import broadcast_if_small
 
 LEXICON_BROADCAST_ROWS = 2_000_000
@@ -25,19 +25,19 @@ def with_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def term_counts(docs: DataFrame, by: Sequence[str], text: str = "text", n: int = 1,
                 stopwords: Sequence[str] = ()) -> DataFrame:
-    """(by..., term, count): occurrences of each token (n = 1) or bigram (n = 2) per group.
+    """(by..., term, count): occurrences of each token, or of each ``n`` consecutive ones, per group.
 
     Tokens are exploded and counted with a map-side-combined aggregate, so a large group
     is pre-aggregated on every partition before the shuffle.
     """
-    if n not in (1, 2):
-        raise ValueError("n must be 1 or 2")
+    if n < 1:
+        raise ValueError("n must be at least 1")
     staged = docs.select(*by, tokens(F.col(text)).alias("_t"))
     toks = F.col("_t")
     if stopwords:
         stop = F.array(*[F.lit(s) for s in stopwords])
         staged = staged.select(*by, F.filter(toks, lambda t: ~F.array_contains(stop, t)).alias("_t"))
-    terms = toks if n == 1 else bigrams(toks)
+    terms = toks if n == 1 else bigrams(toks) if n == 2 else word_sequences(toks, n)
     # explode_outer plus a null filter above it gives the rows of explode, but leaves the
     # optimizer no emptiness test to infer and push below, where it would tokenize twice.
     ex = staged.select(*by, F.explode_outer(terms).alias("term")).filter(F.col("term").isNotNull())

@@ -136,6 +136,16 @@ EXTRACT_MENTIONS_SQL = f"""
 SELECT DISTINCT path, unnest({_mentions_sql(_sql.clean('content'))}) AS name FROM plot_files"""
 
 
+def cited_persons(spark: SparkSession, root: str) -> DataFrame:
+    """(path, name): cited names that the table of persons holds, spelled alike apart from outer spaces."""
+    known = read_table(spark, root, "persons").select(F.trim("name").alias("name"))
+    return cor.mention_rows(read_table(spark, root, "plot_files"), known=known)
+
+
+CITED_PERSONS_SQL = f"""
+SELECT path, name FROM ({EXTRACT_MENTIONS_SQL}) WHERE name IN (SELECT trim(name) FROM persons WHERE name IS NOT NULL)"""
+
+
 def _ok_mentions(spark: SparkSession, root: str) -> DataFrame:
     docs, _ = cor.plot_corpus(read_table(spark, root, "plot_files"), keep_clean=True)
     return docs.filter(F.col("status") == "ok").select(

@@ -49,6 +49,18 @@ SELECT category, term, count(*) AS count FROM (
   FROM t WHERE len(tk) >= 2) GROUP BY 1, 2"""
 
 
+def trigram_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(category, term, count): runs of three words in usable plots per category."""
+    return tx.term_counts(usable_plots(spark, root), ["category"], n=3)
+
+
+TRIGRAM_COUNTS_SQL = _USABLE_CTE + f""",
+t AS (SELECT category, {_sql.tokens('text')} AS tk FROM ok)
+SELECT category, term, count(*) AS count FROM (
+  SELECT category, unnest(list_transform(range(1, len(tk) - 1), lambda i: tk[i] || ' ' || tk[i + 1] || ' ' || tk[i + 2])) AS term
+  FROM t WHERE len(tk) >= 3) GROUP BY 1, 2"""
+
+
 def top_terms(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """(category, term, tfidf, rank): each category's k most characteristic words."""
     docs = cut_lineage(usable_plots(spark, root))
