@@ -23,7 +23,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWrit
                                     WriterCommitMessage)
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from reelnet.sources.files import filesystem, join
+from reelnet.sources.files import filesystem, join, qualified
 
 FILE_SCHEMA = StructType([
     StructField("path", StringType(), False),
@@ -164,11 +164,11 @@ def register(spark: SparkSession) -> None:
 def read_plot_folder(spark: SparkSession, base: str):
     """Plot files under ``base`` as (path, content, n_bytes, modified_at) rows."""
     register(spark)
-    return spark.read.format("plotfolder").load(base)
+    return spark.read.format("plotfolder").load(qualified(spark, base))
 
 
 def write_plot_folder(files, base: str, max_name_bytes: int = 255) -> None:
     """Write (path, content) rows as one UTF-8 file each under ``base``."""
     register(files.sparkSession)
     (files.select("path", "content").write.format("plotfolder")
-     .option("max_name_bytes", str(max_name_bytes)).mode("append").save(base))
+     .option("max_name_bytes", str(max_name_bytes)).mode("append").save(qualified(files.sparkSession, base)))
