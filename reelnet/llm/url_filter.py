@@ -2,7 +2,7 @@
 
 The trees learn from URLs that rules have judged.  Features come from the URL alone: lengths, depth,
 digits, entropy of characters, parameters, and how often URLs with the same host suffix or first path
-segment are blocked among the labelled ones.
+segment are blocked among all labelled ones.  Only the fitting of the trees is limited to a sample.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from reelnet.session import broadcast_if_small, cut_lineage, read_table
 #: (host, path prefix, verdict); a rule fits its host and all subdomains, and the longest wins.
 RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block"))
-#: Labelled URLs that the trees are fitted on at most.
+#: Distinct labelled URLs that the trees are fitted on at most.
 TRAIN_ROWS = 20_000
 #: Suffixes up to which their statistics are broadcast.
 BROADCAST_SUFFIXES = 100_000
@@ -63,9 +63,9 @@ def with_features(urls: DataFrame, url: Column) -> DataFrame:
         "_suffix": F.regexp_extract("host", r"[^.]*$", 0), "_segment": F.regexp_extract("path", r"^/([^/]*)/", 1)})
 
 
-def _blocked_share(labelled: DataFrame, key: str) -> DataFrame:
+def _blocked_share(counts: DataFrame, key: str) -> DataFrame:
     """Smoothed share of blocked URLs for each value of ``key``, as if ten more had the share one half."""
-    return labelled.groupBy(key).agg(((F.sum("_label") + 5) / (F.count(F.lit(1)) + 10)).alias(f"{key}_blocked"))
+    return counts.groupBy(key).agg(((F.sum("_blocked") + 5) / (F.sum("_n") + 10)).alias(f"{key}_blocked"))
 
 
 def judge_urls(urls: DataFrame, url_col: str = "url", rules=RULES, rows: int = TRAIN_ROWS) -> DataFrame:
@@ -73,28 +73,31 @@ def judge_urls(urls: DataFrame, url_col: str = "url", rules=RULES, rows: int = T
 
     The rule's verdict holds where one fits.  Elsewhere a chance of one half or more blocks.  Null URLs and
     those without ``://`` have an empty host and path.  With fewer than two kinds of labels no trees are
-    fitted and the chance is that of the labels, or 0 without any.  Columns of these names are replaced.
+    fitted and the chance is that of the labels, or 0 without any.  The trees are fitted on at most ``rows``
+    distinct URLs.  Columns of these names are replaced.
     """
     own = [c for c in urls.columns if c not in ("host", "path", "rule", "block_chance", "verdict")]
     judged = with_rule(urls.select(*own).withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))}), rules)
-    features = with_features(judged.select(F.col(url_col).alias("url"), "host", "path", "rule_verdict"), F.col("url"))
-    labelled = cut_lineage(features.filter("rule_verdict is not null").withColumn("_label", (F.col("rule_verdict") == "block").cast("double"))
-                           .orderBy(F.xxhash64("url")).limit(rows))
-    tables = {key: broadcast_if_small(cut_lineage(_blocked_share(labelled, key)), BROADCAST_SUFFIXES) for key in ("_suffix", "_segment")}
+    labelled = (judged.filter("rule_verdict is not null")
+                .select(F.col(url_col).alias("url"), "host", "path", (F.col("rule_verdict") == "block").cast("long").alias("_label")))
+    counts = cut_lineage(with_features(labelled, F.col("url")).groupBy("_suffix", "_segment")
+                         .agg(F.sum("_label").alias("_blocked"), F.count(F.lit(1)).alias("_n")))
+    tables = {key: broadcast_if_small(cut_lineage(_blocked_share(counts, key)), BROADCAST_SUFFIXES) for key in ("_suffix", "_segment")}
 
     def complete(frame: DataFrame) -> DataFrame:
         for key, table in tables.items():
             frame = frame.join(table, key, "left").fillna(0.5, [f"{key}_blocked"])
         return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(frame)
 
-    kinds = [r["_label"] for r in labelled.select("_label").distinct().collect()]
-    if len(kinds) == 2:
+    blocked, total = counts.agg(F.coalesce(F.sum("_blocked"), F.lit(0)), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    if 0 < blocked < total:
+        sample = cut_lineage(labelled.distinct().orderBy(F.xxhash64("url"), "url").limit(rows))
         trees = (GBTClassifier(labelCol="_label", featuresCol="_features", predictionCol="_says", maxIter=12, maxDepth=4, seed=7)
                  .setProbabilityCol("_chance").setRawPredictionCol("_raw"))
-        model = trees.fit(complete(labelled).select("_label", "_features"))
+        model = trees.fit(complete(with_features(sample, F.col("url"))).select(F.col("_label").cast("double"), "_features"))
         scored = model.transform(complete(with_features(judged, F.col(url_col)))).withColumn("block_chance", vector_to_array("_chance")[1])
     else:
-        scored = judged.withColumn("block_chance", F.lit(kinds[0] if kinds else 0.0))
+        scored = judged.withColumn("block_chance", F.lit(1.0 if blocked else 0.0))
     method = F.when(F.col("block_chance") >= 0.5, "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce("rule_verdict", method)).select(*own, "host", "path", "rule", "block_chance", "verdict")
 
