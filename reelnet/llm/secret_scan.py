@@ -24,11 +24,12 @@ _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
+# Names and literals may have any length.  Possessive repeats never go back, so the scan stays linear.
 #: One assignment: a name (bare, quoted or dotted), = or : and the start of a value.
-_PAIR = re.compile(r"""(?a)(?<![\w.$-])["']?([A-Za-z_$][\w.$-]{0,127})["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*""")
+_PAIR = re.compile(r"""(?a)(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*""")
 #: What may stand in a value: a quoted literal, a name, or an unquoted literal up to white space.
-_QUOTED = re.compile(r""""((?:[^"\\\n]|\\.){0,4096})"|'((?:[^'\\\n]|\\.){0,4096})'""")
-_NAME = re.compile(r"(?a)\$?\{?([A-Za-z_][\w.]{0,127})\}?(?=[\s;,)}]|$)")
+_QUOTED = re.compile(r""""((?:[^"\\\n]++|\\.)*+)"|'((?:[^'\\\n]++|\\.)*+)'""")
+_NAME = re.compile(r"(?a)\$?\{?([A-Za-z_][\w.]*+)\}?(?=[\s;,)}]|$)")
 _BARE = re.compile(r"""[^\s"'`;,(){}\[\]<>]+""")
 
 #: Parts of names that receive secrets, and how surely they do.
@@ -76,8 +77,10 @@ def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
             continue
         known[name] = span
         if sure := name_score(name):
-            best[span] = max(best.get(span, 0.0), sure * literal_score(text[slice(*span)]))
-    return ((*span, score) for span, score in best.items() if score >= LEAST_SCORE)
+            best[span] = max(best.get(span, 0.0), sure)
+    # Each literal is scored once, however many names receive it.
+    scored = ((*span, sure * literal_score(text[slice(*span)])) for span, sure in best.items())
+    return (found for found in scored if found[2] >= LEAST_SCORE)
 
 
 def scan(text: str | None) -> list[tuple[int, int, int]]:
