@@ -1,12 +1,16 @@
 """Folder round trip, near duplicates against brute force, sketch error bounds, model
 quality on held-out films, and physical-plan checks."""
 
+import itertools
 import math
 import os
+import random
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from reelnet.operators import near_duplicates
 from reelnet.operators.corpus import plot_corpus
 from reelnet.operators.near_duplicates import near_duplicate_groups
 from reelnet.plans import cast_jobs, catalog_jobs, corpus_jobs, export_jobs, graph_jobs, model_jobs, text_jobs
@@ -164,6 +168,30 @@ def test_near_copies_survive_a_third_text_that_resembles_one_of_them(spark):
     assert {(r.path, r.keep_path) for r in got} == {("b", "b"), ("c", "b")}
 
 
+def test_every_two_texts_of_a_bucket_are_compared(spark, monkeypatch):
+    # Invented texts: each changes a few words of the one before, so that only neighbours are alike.
+    rng = random.Random(5)
+    words = [f"{a}{b}{c}" for a in "bdfghk" for b in "aeiou" for c in "lmnrst"]
+    text, rows = rng.choices(words, k=120), []
+    for key in rng.sample(range(100, 200), 40):
+        text = list(text)
+        for at in rng.sample(range(len(text)), 3):
+            text[at] = rng.choice(words)
+        rows.append((str(key), " ".join(text)))
+    df = spark.createDataFrame(rows, "path string, text string")
+    sig = {r._key: r._sig for r in near_duplicates.signatures(df, "path", "text", 4).collect()}
+    group = {key: key for key in sig}
+    for a, b in itertools.combinations(sorted(sig), 2):
+        same = [x == y for x, y in zip(sig[a], sig[b])]
+        if sum(same) >= 3 and (all(same[:2]) or all(same[2:])):
+            old, new = sorted((group[a], group[b]))[::-1]
+            group = {key: new if g == old else g for key, g in group.items()}
+    sizes = Counter(group.values())
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 3)
+    got = near_duplicate_groups(df, threshold=0.75, bands=2, rows=2).collect()
+    assert {r.path: r.keep_path for r in got} == {key: g for key, g in group.items() if sizes[g] > 1}
+
+
 def test_jobs_write_their_second_results(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     graph_jobs.load_graph(spark, root, rejected=f"{tmp_path}/edges")
