@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,12 @@ from reelnet.functions import SENTINEL
 from reelnet.operators import catalog as cat
 from reelnet.plans import _sql
 from reelnet.plans.catalog_jobs import BUILD_FILM_CATALOG_SQL
-from reelnet.sources.plot_folder import read_plot_folder, write_plot_folder
+from reelnet.sources.plot_folder import fit_name, read_plot_folder, write_plot_folder
 from reelnet.sources.store import LatestRowStore
 from reelnet.session import new_work_path, read_table
 
-log = logging.getLogger(__name__)
-
+#: Longest file name in bytes that every usual store takes.
+NAME_BYTES = 255
 PAGE_COLUMNS = ["film_id", "page_id", "revision", "fetched_at", "markup"]
 
 
@@ -40,10 +38,18 @@ def plot_files_to_write(films: DataFrame, listings: DataFrame, pages: DataFrame,
         "_r.content", "category", "year", "_r.missing")
 
 
+def _beside(base: str, name: str) -> str:
+    return f"{base.rstrip('/')}-{name}"
+
+
 def write_plot_files(spark: SparkSession, root: str, base: str | None = None,
                      root_name: str = "plot texts") -> DataFrame:
     """Write the corpus as one UTF-8 text file per film under ``base`` (a fresh shared
-    folder by default) and return (category, year, n_files, n_missing) per folder."""
+    folder by default) and return (category, year, n_files, n_missing) per folder.
+
+    A file name that the store refuses for its length is shortened.  The table ``<base>-names``
+    holds short and full paths, from which ``read_plot_files`` restores the full ones.
+    """
     films = read_table(spark, root, "films")
     files = plot_files_to_write(films, read_table(spark, root, "genre_listings"),
                                 read_table(spark, root, "wiki_pages"), root_name)
@@ -51,17 +57,22 @@ def write_plot_files(spark: SparkSession, root: str, base: str | None = None,
     staged = base + "/_manifest"
     files.write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)
-    n_long = written.filter(F.octet_length(F.regexp_extract("path", "[^/]+$", 0)) > 255).count()
-    if n_long:
-        log.warning("%d file names exceed 255 bytes and are shortened on disk", n_long)
-    write_plot_folder(written, base)
+    shortened = F.udf(lambda path: fit_name(path, NAME_BYTES), "string")
+    (written.filter(F.octet_length(F.regexp_extract("path", "[^/]+$", 0)) > NAME_BYTES)
+     .select(shortened("path").alias("stored"), F.col("path").alias("full")).write.parquet(_beside(base, "names")))
+    write_plot_folder(written, base, NAME_BYTES)
     return written.groupBy("category", "year").agg(
         F.count(F.lit(1)).alias("n_files"), F.count_if("missing").alias("n_missing"))
 
 
 def read_plot_files(spark: SparkSession, base: str) -> DataFrame:
-    """The files under ``base`` as a plot-file table (the manifest folder left out)."""
-    return read_plot_folder(spark, base).filter(~F.col("path").startswith("_manifest/"))
+    """The files under ``base`` as a plot-file table (the manifest folder left out), with their full paths."""
+    files = read_plot_folder(spark, base).filter(~F.col("path").startswith("_manifest/"))
+    names = spark._jvm.org.apache.hadoop.fs.Path(_beside(base, "names"))
+    if not names.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(names):
+        return files
+    return (files.join(spark.read.parquet(_beside(base, "names")), F.col("path") == F.col("stored"), "left")
+            .withColumn("path", F.coalesce("full", "path")).select(*files.columns))
 
 
 def upsert_page_revisions(spark: SparkSession, root: str, store_path: str | None = None,

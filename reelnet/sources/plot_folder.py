@@ -123,23 +123,33 @@ class _Writer(DataSourceWriter):
         n = 0
         made: set[str] = set()
         for row in rows:
-            full = join(base, fit_name(row["path"], self.max_name_bytes))
+            full, short = join(base, row["path"]), join(base, fit_name(row["path"], self.max_name_bytes))
             parent = full.rsplit("/", 1)[0]
             if parent not in made:
                 fs.create_dir(parent, recursive=True)
                 made.add(parent)
-            with fs.open_output_stream(full) as out:
-                out.write((row["content"] or "").encode("utf-8"))
+            data = (row["content"] or "").encode("utf-8")
+            try:
+                _write(fs, full, data)
+            except OSError:
+                if short == full:
+                    raise
+                _write(fs, short, data)
             n += 1
         return _Commit(n)
 
 
+def _write(fs, path: str, data: bytes) -> None:
+    with fs.open_output_stream(path) as out:
+        out.write(data)
+
+
 class PlotFolderSource(DataSource):
     """``spark.read.format("plotfolder").load(base)`` and ``df.write.format("plotfolder")``.
 
     Options: ``depth`` (default 3), the number of folder levels listed on the driver;
     ``max_name_bytes`` (default 255, the usual file-system limit) for writing: longer file
-    names are shortened by ``fit_name``.
+    names are shortened by ``fit_name`` if the store refuses them.
     """
 
     @classmethod

@@ -57,7 +57,8 @@ def test_write_plot_files_reads_back(spark, data_dir):
     expected = export_jobs.plot_files_to_write(
         spark.read.parquet(f"{root}/films.parquet"), spark.read.parquet(f"{root}/genre_listings.parquet"),
         spark.read.parquet(f"{root}/wiki_pages.parquet"))
-    want = {fit_name(r.path, 255): r.content for r in expected.collect()}
+    want = {r.path: r.content for r in expected.collect()}
+    assert any(len(path.rsplit("/", 1)[1]) > 255 for path in want)
     got = {r.path: r.content for r in files.collect()}
     assert got == want
     missing = report.agg(F.sum("n_missing")).first()[0]
