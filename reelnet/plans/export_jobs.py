@@ -47,14 +47,14 @@ def write_plot_files(spark: SparkSession, root: str, base: str | None = None,
     """Write the corpus as one UTF-8 text file per film under ``base`` (a fresh shared
     folder by default) and return (category, year, n_files, n_missing) per folder.
 
-    A file name that the store refuses for its length is shortened.  The table ``<base>-names``
+    The rows written are kept in the table ``<base>-manifest``.  A file name that the store refuses for its length is shortened.  The table ``<base>-names``
     holds short and full paths, from which ``read_plot_files`` restores the full ones.
     """
     films = read_table(spark, root, "films")
     files = plot_files_to_write(films, read_table(spark, root, "genre_listings"),
                                 read_table(spark, root, "wiki_pages"), root_name)
     base = base or new_work_path(spark, "plot_export")
-    staged = base + "/_manifest"
+    staged = _beside(base, "manifest")
     files.write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)
     shortened = F.udf(lambda path: fit_name(path, NAME_BYTES), "string")
@@ -66,8 +66,8 @@ def write_plot_files(spark: SparkSession, root: str, base: str | None = None,
 
 
 def read_plot_files(spark: SparkSession, base: str) -> DataFrame:
-    """The files under ``base`` as a plot-file table (the manifest folder left out), with their full paths."""
-    files = read_plot_folder(spark, base).filter(~F.col("path").startswith("_manifest/"))
+    """The files under ``base`` as a plot-file table, with their full paths."""
+    files = read_plot_folder(spark, base)
     names = spark._jvm.org.apache.hadoop.fs.Path(_beside(base, "names"))
     if not names.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(names):
         return files

@@ -6,8 +6,8 @@ plot-file table: ``path`` relative to ``base`` (so the root folder is the first
 
 Spark's built-in text and binary-file readers skip names starting with '_' or '.', and
 slugs can start with '_', so this source lists and reads files itself.  The driver lists
-only the first three levels; each (root, category, year) folder is one input partition
-that an executor lists and reads, so listing and reading are spread over the cluster.
+the files and deals them into partitions of bounded size, whatever folders they are in, so
+reading is spread over the cluster.
 Writing creates one file per row; a retried task rewrites the same bytes to the same
 names, so retries are harmless.
 """
@@ -25,6 +25,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from reelnet.sources.files import filesystem, join, qualified
 
+#: Bytes that one task reads, unless a single file has more; each file counts as FILE_COST more.
+PARTITION_BYTES, FILE_COST = 64 << 20, 64 << 10
+
 FILE_SCHEMA = StructType([
     StructField("path", StringType(), False),
     StructField("content", StringType(), True),
@@ -33,64 +36,45 @@ FILE_SCHEMA = StructType([
 ])
 
 
-class _Folder(InputPartition):
-    def __init__(self, rel: str, recursive: bool, files: list[str] | None = None):
-        super().__init__(rel)
-        self.rel = rel
-        self.recursive = recursive
+class _Files(InputPartition):
+    """Paths and times of change of the files that one task reads."""
+
+    def __init__(self, files: list[tuple[str, dt.datetime | None]]):
+        super().__init__(None)
         self.files = files
 
 
-def _file_row(fs, base: str, rel: str, info=None):
-    full = join(base, rel)
-    with fs.open_input_stream(full) as f:
+def _file_row(fs, base: str, rel: str, mtime: dt.datetime | None):
+    with fs.open_input_stream(join(base, rel)) as f:
         data = f.read()
-    info = info or fs.get_file_info(full)
-    mtime = None
-    if info.mtime is not None:
-        m = info.mtime
-        mtime = m.astimezone(dt.timezone.utc).replace(tzinfo=None) if m.tzinfo else m
+    if mtime is not None and mtime.tzinfo:
+        mtime = mtime.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return (rel, data.decode("utf-8", errors="replace"), len(data), mtime)
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, base: str, depth: int):
+    def __init__(self, base: str):
         self.base = base
-        self.depth = depth
 
     def partitions(self):
         fs, base = filesystem(self.base)
-        loose: list[str] = []
-        dirs = [""]
-        for _ in range(self.depth):
-            nxt = []
-            for d in dirs:
-                sel = pafs.FileSelector(join(base, d) if d else base, allow_not_found=True)
-                for info in fs.get_file_info(sel):
-                    rel = join(d, info.base_name) if d else info.base_name
-                    if info.type == pafs.FileType.Directory:
-                        nxt.append(rel)
-                    elif info.type == pafs.FileType.File:
-                        loose.append(rel)
-            dirs = nxt
-        parts = [_Folder(d, True) for d in sorted(dirs)]
-        if loose:
-            parts.append(_Folder("", False, sorted(loose)))
-        return parts or [_Folder("", False, [])]
-
-    def read(self, partition: _Folder):
-        fs, base = filesystem(self.base)
-        if partition.files is not None:
-            for rel in partition.files:
-                yield _file_row(fs, base, rel)
-            return
-        sel = pafs.FileSelector(join(base, partition.rel), recursive=partition.recursive,
-                                allow_not_found=True)
         prefix = base.rstrip("/") + "/"
-        for info in sorted(fs.get_file_info(sel), key=lambda i: i.path):
-            if info.type == pafs.FileType.File:
-                rel = info.path[len(prefix):] if info.path.startswith(prefix) else info.path
-                yield _file_row(fs, base, rel, info)
+        parts, size = [_Files([])], 0
+        for info in sorted(fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)), key=lambda i: i.path):
+            if info.type != pafs.FileType.File:
+                continue
+            cost = (info.size or 0) + FILE_COST
+            if parts[-1].files and size + cost > PARTITION_BYTES:
+                parts.append(_Files([]))
+                size = 0
+            parts[-1].files.append((info.path.removeprefix(prefix), info.mtime))
+            size += cost
+        return parts
+
+    def read(self, partition: _Files):
+        fs, base = filesystem(self.base)
+        for rel, mtime in partition.files:
+            yield _file_row(fs, base, rel, mtime)
 
 
 class _Commit(WriterCommitMessage):
@@ -147,8 +131,7 @@ def _write(fs, path: str, data: bytes) -> None:
 class PlotFolderSource(DataSource):
     """``spark.read.format("plotfolder").load(base)`` and ``df.write.format("plotfolder")``.
 
-    Options: ``depth`` (default 3), the number of folder levels listed on the driver;
-    ``max_name_bytes`` (default 255, the usual file-system limit) for writing: longer file
+    Option: ``max_name_bytes`` (default 255, the usual file-system limit) for writing: longer file
     names are shortened by ``fit_name`` if the store refuses them.
     """
 
@@ -160,7 +143,7 @@ class PlotFolderSource(DataSource):
         return FILE_SCHEMA
 
     def reader(self, schema):
-        return _Reader(self.options["path"], int(self.options.get("depth", 3)))
+        return _Reader(self.options["path"])
 
     def writer(self, schema, overwrite):
         return _Writer(self.options["path"], int(self.options.get("max_name_bytes", 255)))

@@ -14,6 +14,7 @@ from reelnet.operators import near_duplicates
 from reelnet.operators.corpus import plot_corpus
 from reelnet.operators.near_duplicates import near_duplicate_groups
 from reelnet.plans import cast_jobs, catalog_jobs, corpus_jobs, export_jobs, graph_jobs, model_jobs, text_jobs
+from reelnet.sources import plot_folder
 from reelnet.sources.plot_folder import fit_name, read_plot_folder, write_plot_folder
 
 
@@ -60,11 +61,23 @@ def test_write_plot_files_reads_back(spark, data_dir):
     want = {r.path: r.content for r in expected.collect()}
     assert any(len(path.rsplit("/", 1)[1]) > 255 for path in want)
     got = {r.path: r.content for r in files.collect()}
-    assert got == want
+    assert got == want and os.listdir(base) == ["plot texts"]
     missing = report.agg(F.sum("n_missing")).first()[0]
     assert missing == sum(1 for c in got.values() if c == "Plot not found.")
 
 
+def test_files_are_dealt_into_partitions_of_bounded_size(tmp_path, monkeypatch):
+    # Invented files: some in the base folder, more in one folder of a year.
+    (tmp_path / "texts/Horror/2001").mkdir(parents=True)
+    names = [f"{i}.txt" for i in range(5)] + [f"texts/Horror/2001/{i}.txt" for i in range(20)]
+    for name in names:
+        (tmp_path / name).write_text("x" * 100)
+    monkeypatch.setattr(plot_folder, "PARTITION_BYTES", 4 * (100 + plot_folder.FILE_COST))
+    reader = plot_folder.PlotFolderSource({"path": str(tmp_path)}).reader(plot_folder.FILE_SCHEMA)
+    parts = [[row[0] for row in reader.read(part)] for part in reader.partitions()]
+    assert max(map(len, parts)) == 4 and sorted(sum(parts, [])) == sorted(names)
+
+
 def _jaccard(a, b):
     return len(a & b) / len(a | b) if a | b else 0.0
 
