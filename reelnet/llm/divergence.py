@@ -88,7 +88,8 @@ def count_vectors(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     """(lang, term, total, by_source): counts of every term that stands in ``min_docs`` documents of its language."""
     keep_batches_small(docs.sparkSession)
     counts = (docs.select(text, lang, source).mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
-              .filter("term != ''").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+              # Batches are counted already, so one exchange by term serves both sums.
+              .filter("term != ''").repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     return (counts.groupBy("lang", "term")
             .agg(F.sum("n").alias("total"), F.sum("docs").alias("docs"),
                  F.array_sort(F.collect_list(F.struct("source", "n"))).alias("by_source"))

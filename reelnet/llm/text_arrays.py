@@ -17,6 +17,9 @@ LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np
 #: Bytes of words: ASCII letters and digits, and every byte of a non-ASCII character.
 IN_WORD = ((_BYTES >= 48) & (_BYTES <= 57)) | ((LOWER >= 97) & (LOWER <= 122)) | (_BYTES >= 128)
 
+#: Bytes of everything but ASCII white space.
+NOT_SPACE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -81,15 +84,15 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * down[start])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every word, in text order.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, and never cross from one
-    text into the next.
+    Words are runs of the bytes that ``in_word`` marks: as a rule ASCII letters, digits and non-ASCII
+    characters.  They never cross from one text into the next.
     """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = IN_WORD[data]
+    inside = in_word[data]
     start, end = inside.copy(), inside.copy()
     start[1:] &= ~inside[:-1]
     end[:-1] &= ~inside[1:]
@@ -99,9 +102,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(start), np.flatnonzero(end) + 1
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in text order, A-Z read as a-z, and the n + 1 offsets of each text's words."""
-    start, end = word_spans(data, offsets)
+    start, end = word_spans(data, offsets, in_word)
     return span_hashes(prefix_hashes(LOWER[data]), start, end), np.searchsorted(start, offsets)
 
 
