@@ -91,12 +91,7 @@ def shortest_paths(links: DataFrame, seeds: DataFrame, max_hops: int | None = No
     prev2, prev = None, level0
     hop = 0
     while max_hops is None or hop < max_hops:
-        step = (prev.join(adj, prev[key] == adj["src"])
-                .groupBy("seed", F.col("dst").alias(key)).agg(F.sum("n_paths").alias("n_paths")))
-        step = step.join(prev.select("seed", key), ["seed", key], "left_anti")
-        if prev2 is not None:
-            step = step.join(prev2.select("seed", key), ["seed", key], "left_anti")
-        step = cut_lineage(step)
+        step = _next_frontier(adj, prev, prev2, key)
         if step.isEmpty():
             break
         hop += 1
@@ -109,6 +104,81 @@ def shortest_paths(links: DataFrame, seeds: DataFrame, max_hops: int | None = No
     return (out, levels) if keep_levels else out
 
 
+def _next_frontier(adj: DataFrame, prev: DataFrame, prev2: DataFrame | None, key: str) -> DataFrame:
+    """(seed, node_id, n_paths) one hop beyond ``prev``; ``prev2`` is the frontier before it."""
+    step = (prev.join(adj, prev[key] == adj["src"])
+            .groupBy("seed", F.col("dst").alias(key)).agg(F.sum("n_paths").alias("n_paths")))
+    for seen in (prev, prev2):
+        if seen is not None:
+            step = step.join(seen.select("seed", key), ["seed", key], "left_anti")
+    return cut_lineage(step)
+
+
+def shortest_paths_between(nodes: DataFrame, links: DataFrame, pairs: DataFrame, key: str = "node_id") -> DataFrame:
+    """(source, target, distance, n_paths) of each distinct given pair, searched from both ends.
+
+    The two searches take turns, so each goes half the way and stays far smaller than a full one.  After i
+    hops from the source and j from the target, a path of i + j links has exactly one node on both frontiers:
+    the first meeting gives the distance, and the products of path counts there count every path once.
+    Searches end when all their pairs have met or one side has nowhere to go.  Pairs that no path joins, and
+    those with an unknown node, have a null distance and 0 paths; a node is at distance 0 from itself.
+    """
+    asked = cut_lineage(pairs.select("source", "target").distinct())
+    adj = cut_lineage(both_directions(links))
+    left, fronts = asked, {}
+    for end in ("source", "target"):
+        seeds = asked.select(F.col(end).alias(key)).distinct().join(nodes.select(key).distinct(), key)
+        fronts[end] = [None, cut_lineage(seeds.select(F.col(key).alias("seed"), key, F.lit(1.0).alias("n_paths")))]
+    found, hops = [], 0
+    while True:
+        ahead, back = (fronts[e][1].select(F.col("seed").alias(e), key, F.col("n_paths").alias(f"_{e}")) for e in ("source", "target"))
+        met = cut_lineage(left.join(ahead, "source").join(back, ["target", key]).groupBy("source", "target")
+                          .agg(F.lit(hops).alias("distance"), F.sum(F.col("_source") * F.col("_target")).alias("n_paths")))
+        found.append(met)
+        reached = left.join(met, ["source", "target"], "left_anti")
+        left = cut_lineage(reached.join(ahead.select("source").distinct(), "source", "left_semi")
+                           .join(back.select("target").distinct(), "target", "left_semi").select("source", "target"))
+        if left.isEmpty():
+            break
+        hops += 1
+        end = "source" if hops % 2 else "target"
+        prev2, prev = fronts[end]
+        searching = prev.join(left.select(F.col(end).alias("seed")).distinct(), "seed", "left_semi")
+        fronts[end] = [prev, _next_frontier(adj, searching, prev2, key)]
+    out = found[0]
+    for met in found[1:]:
+        out = out.union(met)
+    return (asked.join(out, ["source", "target"], "left")
+            .select("source", "target", "distance", F.coalesce("n_paths", F.lit(0.0)).alias("n_paths")))
+
+
+def approx_harmonic(nodes: DataFrame, links: DataFrame, log_size: int = 12, key: str = "node_id") -> DataFrame:
+    """(node_id, harmonic): harmonic closeness estimated from one sketch of reached nodes per node.
+
+    A node's sketch (HyperLogLog with 2 ** ``log_size`` registers) starts with the node itself and takes in its
+    neighbours' sketches each round, so after h rounds it counts the nodes within h links (Boldi and
+    Vigna, 2013).  What a round adds lies at distance h.  Memory grows with the nodes, not with their pairs;
+    counts have a standard error of 1.04 / sqrt(2 ** log_size), 1.6 % by default, and small ones are exact.
+    """
+    adj = cut_lineage(both_directions(links))
+    linked = adj.select(F.col("src").alias(key)).distinct()
+    now = cut_lineage(linked.groupBy(key).agg(F.hll_sketch_agg(key, log_size).alias("sketch"))
+                      .select(key, "sketch", F.lit(1.0).alias("reached"), F.lit(0.0).alias("harmonic")))
+    hops = 0
+    while True:
+        hops += 1
+        met = adj.join(now.select(F.col(key).alias("dst"), "sketch"), "dst").select(F.col("src").alias(key), "sketch")
+        union = met.union(now.select(key, "sketch")).groupBy(key).agg(F.hll_union_agg("sketch").alias("sketch"))
+        gained = F.greatest(F.col("count") - F.col("reached"), F.lit(0.0))
+        now = cut_lineage(union.select(key, "sketch", F.hll_sketch_estimate("sketch").cast("double").alias("count"))
+                          .join(now.select(key, "reached", "harmonic"), key)
+                          .select(key, "sketch", F.greatest("count", "reached").alias("reached"), (F.col("harmonic") + gained / hops).alias("harmonic"),
+                                  (gained > 0).alias("grew")))
+        if now.filter("grew").isEmpty():
+            break
+    return nodes.select(key).join(now.select(key, "harmonic"), key, "left").select(key, F.coalesce("harmonic", F.lit(0.0)).alias("harmonic"))
+
+
 def path_centrality(nodes: DataFrame, links: DataFrame, pivots: DataFrame | None = None,
                     max_hops: int | None = None, key: str = "node_id") -> DataFrame:
     """(node_id, harmonic, betweenness) by Brandes' dependency accumulation (2001).

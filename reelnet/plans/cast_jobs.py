@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelnet.operators import catalog as cat
+from reelnet.operators import careers
 from reelnet.operators import graph as gr
 from reelnet.operators import iterative as it
 from reelnet.operators import metrics as me
@@ -277,3 +278,51 @@ nl AS (SELECT year, count(*) AS n_links FROM net GROUP BY 1)
 SELECT np.year, np.n_people, coalesce(nl.n_links, 0) AS n_links, big.largest_component,
        coalesce(tri.n_triangles, 0) AS n_triangles
 FROM np LEFT JOIN nl USING (year) LEFT JOIN big USING (year) LEFT JOIN tri USING (year)"""
+
+
+def cast_track_record(spark: SparkSession, root: str) -> DataFrame:
+    """(film_id, n_cast, n_newcomers, n_earlier_credits, mean_earlier_rating): what the cast of
+    each dated film had done in earlier years, for studies that must not look ahead."""
+    return careers.cast_track_record(read_table(spark, root, "films"), read_table(spark, root, "cast_credits"))
+
+
+CAST_TRACK_RECORD_SQL = """WITH f AS (SELECT film_id, year, CASE WHEN NOT isnan(rating) THEN rating END AS rating FROM films WHERE year IS NOT NULL),
+c AS (SELECT DISTINCT film_id, person_id FROM cast_credits),
+m AS (SELECT f.film_id, c.person_id, count(e.film_id) AS n, avg(e.rating) AS mean
+      FROM f JOIN c USING (film_id) LEFT JOIN c b ON b.person_id = c.person_id
+      LEFT JOIN f e ON e.film_id = b.film_id AND e.year < f.year GROUP BY 1, 2)
+SELECT f.film_id, count(m.person_id) AS n_cast, count(*) FILTER (WHERE m.n = 0) AS n_newcomers,
+       coalesce(sum(m.n), 0)::BIGINT AS n_earlier_credits, avg(m.mean) AS mean_earlier_rating
+FROM f LEFT JOIN m USING (film_id) GROUP BY 1"""
+
+
+def opposite_people(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """(source, target): the people with the ``k`` smallest ids, each with one of the ``k`` largest."""
+    known = read_table(spark, root, "persons").select("person_id").join(
+        read_table(spark, root, "cast_credits").select("person_id"), "person_id", "left_semi").distinct()
+    ends = [known.orderBy(order).limit(k).select(F.row_number().over(Window.orderBy(order)).alias("k"), F.col("person_id").alias(end))
+            for end, order in (("source", F.col("person_id").asc()), ("target", F.col("person_id").desc()))]
+    return ends[0].join(ends[1], "k").filter("source < target").select("source", "target")
+
+
+def shortest_paths_between(spark: SparkSession, root: str, pairs: DataFrame | None = None) -> DataFrame:
+    """(source, target, distance, n_paths): how far apart two people are in the network of those
+    who share at least two films.  Without ``pairs``, those of ``opposite_people`` are taken."""
+    nodes, links = cast_graph(read_table(spark, root, "cast_credits"), min_weight=2)
+    return it.shortest_paths_between(nodes, links, pairs if pairs is not None else opposite_people(spark, root))
+
+
+SHORTEST_PATHS_BETWEEN_SQL = "WITH RECURSIVE " + _cast_graph_ctes(2) + """,
+p AS (SELECT person_id, row_number() OVER (ORDER BY person_id) AS lo, row_number() OVER (ORDER BY person_id DESC) AS hi
+      FROM persons WHERE person_id IN (SELECT person_id FROM cast_credits)),
+pairs AS (SELECT a.person_id AS source, b.person_id AS target FROM p a JOIN p b ON a.lo = b.hi
+          WHERE a.lo <= 10 AND a.person_id < b.person_id),
+walk(source, node, hop) AS (SELECT DISTINCT source, source, 0 FROM pairs
+                            UNION SELECT w.source, e.b, w.hop + 1 FROM walk w JOIN e ON e.a = w.node WHERE w.hop < 12),
+dist AS (SELECT source, node, min(hop) AS hop FROM walk GROUP BY 1, 2),
+paths(source, node, hop, n) AS (
+  SELECT DISTINCT source, source, 0, 1.0::DOUBLE FROM pairs
+  UNION ALL SELECT w.source, e.b, w.hop + 1, sum(w.n) FROM paths w JOIN e ON e.a = w.node
+            JOIN dist d ON d.source = w.source AND d.node = e.b AND d.hop = w.hop + 1 GROUP BY 1, 2, 3)
+SELECT pairs.source, pairs.target, CAST(paths.hop AS INTEGER) AS distance, coalesce(paths.n, 0.0) AS n_paths
+FROM pairs LEFT JOIN paths ON paths.source = pairs.source AND paths.node = pairs.target"""

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelnet.functions import tokens
 from reelnet.operators import catalog as cat
 from reelnet.operators import corpus as cor
 from reelnet.operators import metrics as me
+from reelnet.operators import phrases
 from reelnet.operators import text as tx
 from reelnet.operators.stats import outcome_association
 from reelnet.plans import _sql
@@ -252,3 +254,22 @@ NETWORK_SUCCESS_STUDY_SQL = (FILM_FEATURES_CTES + ",\n"
 TEXT_SUCCESS_STUDY_SQL = (FILM_FEATURES_CTES + """,
 feat_ok AS (SELECT * FROM feat WHERE status = 'ok' AND category IS NOT NULL),
 """ + _assoc_sql("feat_ok", "category", ["sentiment", "n_tokens"], ["rating", "box_office_usd"]))
+
+
+def success_vocabulary(spark: SparkSession, root: str, min_films: int = 5) -> DataFrame:
+    """(term, n_words, n_films, mean_rating, expected_rating): words and phrases of up to three words
+    in the plots of at least ``min_films`` rated films, against what their categories would give."""
+    rated = read_table(spark, root, "films").filter(F.col("rating").isNotNull() & ~F.isnan("rating")).select("film_id", "rating")
+    cats = cat.resolve_category(read_table(spark, root, "genre_listings")).filter(F.col("category").isNotNull())
+    plots = _film_plots(spark, root).filter(F.col("status") == "ok").select("film_id", tokens(F.col("plot")).alias("tokens"))
+    return phrases.success_vocabulary(cut_lineage(plots.join(rated, "film_id").join(cats, "film_id")), min_films)
+
+
+SUCCESS_VOCABULARY_SQL = ("WITH " + _sql.PLOT_CORPUS_CTES + ",\n" + _sql.category_cte() + f""",
+d AS (SELECT film_id, c.category, f.rating, avg(f.rating) OVER (PARTITION BY c.category) AS expected, {_sql.tokens('p.plot')} AS t
+      FROM plot_corpus p JOIN cats c USING (film_id) JOIN films f USING (film_id)
+      WHERE p.status = 'ok' AND c.category IS NOT NULL AND f.rating IS NOT NULL AND NOT isnan(f.rating)),
+w AS (SELECT DISTINCT film_id, rating, expected, n, array_to_string(t[i:i + n - 1], ' ') AS term
+      FROM (SELECT *, unnest(range(1, len(t) - n + 2)) AS i FROM d, (SELECT unnest([1, 2, 3]) AS n)))
+SELECT term, CAST(n AS INTEGER) AS n_words, count(*) AS n_films, avg(rating) AS mean_rating, avg(expected) AS expected_rating
+FROM w GROUP BY 1, 2 HAVING count(*) >= 5""")
