@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelnet.functions import SENTINEL, clean_markup, mentions, strip_space
+from reelnet.functions import SENTINEL, clean_markup, fold_name, mentions, strip_space
 from reelnet.session import cut_lineage
 
 # <root>/<category>/<year>/<slug>.txt; root is any first segment, year 1900-2099.
@@ -144,3 +144,60 @@ def mention_rows(files: DataFrame, path: str = "path", content: str = "content",
     text = F.col(content) if cleaned else clean_markup(F.col(content))
     cited = files.select(F.col(path).alias("path"), F.explode(mentions(text)).alias("name"))
     return cited if known is None else cited.join(known.select("name"), "name", "left_semi").select("path", "name")
+
+
+def resolve_names(cited: DataFrame, persons: DataFrame, credits: DataFrame) -> DataFrame:
+    """(film_id, name, person_id, credited, n_people) of each cited name that at least one person bears.
+
+    Names are compared trimmed, case-folded and accent-folded.  Of several bearers, the one credited in the
+    film is meant; where none or several are, the name stays ambiguous and ``person_id`` is null.
+    """
+    names = cited.select("film_id", "name", fold_name(F.col("name")).alias("key")).distinct()
+    bearers = persons.select("person_id", fold_name(F.col("name")).alias("key"))
+    # Both sides of the joins are stored and small, so Spark can split the films that cite one frequent name.
+    by_name = cut_lineage(bearers.groupBy("key").agg(F.count(F.lit(1)).alias("n_people"), F.min("person_id").alias("bearer")))
+    cast = (credits.select("film_id", "person_id").distinct().join(bearers, "person_id").groupBy("film_id", "key")
+            .agg(F.count(F.lit(1)).alias("n_credited"), F.min("person_id").alias("known")))
+    return names.join(by_name, "key").join(cast, ["film_id", "key"], "left").select(
+        "film_id", "name",
+        F.when(F.col("n_credited") == 1, F.col("known"))
+        .when(F.col("n_credited").isNull() & (F.col("n_people") == 1), F.col("bearer")).alias("person_id"),
+        F.col("n_credited").isNotNull().alias("credited"), "n_people")
+
+
+def revision_changes(revisions: DataFrame, key: str, revision: str, tokens: str) -> DataFrame:
+    """(key, revision, previous_revision, n_tokens, n_added, n_removed), each revision against the one before.
+
+    Counts of each revision's words are also sent to the revision that follows, so comparing is one sum by
+    word: the texts of a long history are spread over tasks, and only revision numbers are put in order.
+    """
+    beside = Window.partitionBy(key).orderBy(revision)
+    order = cut_lineage(revisions.select(key, revision, F.coalesce(F.size(tokens), F.lit(0)).cast("long").alias("n_tokens"))
+                        .withColumns({"previous_revision": F.lag(revision).over(beside), "_next": F.lead(revision).over(beside)}))
+    words = (revisions.select(key, revision, F.explode(tokens).alias("_t")).groupBy(key, revision, "_t").agg(F.count(F.lit(1)).alias("_n"))
+             .join(order.select(key, revision, "_next"), [key, revision]))
+    now, before = F.struct(F.col(revision).alias("r"), F.col("_n").alias("n")), F.struct(F.col("_next").alias("r"), (-F.col("_n")).alias("n"))
+    more = (words.select(key, "_t", F.explode(F.array(now, before)).alias("_w")).filter("_w.r IS NOT NULL")
+            .groupBy(key, F.col("_w.r").alias(revision), "_t").agg(F.sum("_w.n").alias("_more")))
+    changes = more.groupBy(key, revision).agg(F.sum(F.greatest("_more", F.lit(0))).alias("n_added"), F.sum(F.greatest(-F.col("_more"), F.lit(0))).alias("n_removed"))
+    return order.join(changes, [key, revision], "left").select(
+        key, revision, "previous_revision", "n_tokens", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_added", "n_removed")])
+
+
+def sync_actions(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """(category, year, slug, action, path): what brings the ``stored`` plot files in line with the ``wanted`` ones.
+
+    Both have category, year, slug and content; stored files also path and modified_at.  Of stored files with
+    the same key the newest counts, ties to the smallest path.  Contents are compared cleaned, by digest, so
+    that texts are not exchanged.  Null contents count as missing plots.
+    """
+    key = ["category", "year", "slug"]
+    clean = clean_markup(F.coalesce("content", F.lit(SENTINEL)))
+    newest = Window.partitionBy(*key).orderBy(F.col("modified_at").desc(), "path")
+    have = (stored.select(*key, "path", "modified_at", F.sha2(clean, 256).alias("has")).withColumn("_rank", F.row_number().over(newest))
+            .filter("_rank = 1").select(*key, "path", "has"))
+    want = wanted.select(*key, F.sha2(clean, 256).alias("wants"))
+    missing = F.sha2(F.lit(SENTINEL), 256)
+    action = (F.when(F.col("wants").isNull(), "remove").when(F.col("has").isNull(), "add").when(F.col("has") == F.col("wants"), "keep")
+              .when(F.col("has") == missing, "fill").when(F.col("wants") == missing, "lost").otherwise("rewrite"))
+    return want.join(have, key, "full").select(*key, action.alias("action"), "path")

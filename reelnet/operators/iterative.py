@@ -38,9 +38,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, key: str = "node_id
         raise RoundLimitReached(f"connected components did not converge in {max_rounds} rounds")
     centre = (both_directions(e, "a", "b").groupBy(F.col("src").alias(key))
               .agg(F.min("dst").alias("_m")))
-    labels = (nodes.select(key).join(centre, key, "left")
-              .select(key, F.least(F.col(key), F.coalesce("_m", F.col(key))).alias("component")))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    labels = cut_lineage(nodes.select(key).join(centre, key, "left")
+                         .select(key, F.least(F.col(key), F.coalesce("_m", F.col(key))).alias("component")))
+    # Stored, so that Spark can split the nodes of a component that holds most of them.
+    sizes = cut_lineage(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labels.join(sizes, "component").select(key, "component", "size")
 
 
@@ -263,13 +264,13 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, rounds:
     round.  Isolated nodes all share one value, so their mass is tracked as a scalar on the
     driver from a single count instead of a global aggregate per round.
     """
-    deg = degrees(nodes, links, key)
+    deg = cut_lineage(degrees(nodes, links, key))
     n = deg.count()
     if n == 0:
         return deg.select(key, F.lit(None).cast("double").alias("rank"))
     k = deg.filter(F.col("degree") == 0).count()
     out_w = (both_directions(links)
-             .join(deg.select(F.col(key).alias("src"), (1.0 / F.col("degree")).alias("_w")), "src"))
+             .join(deg.filter("degree > 0").select(F.col(key).alias("src"), (1.0 / F.col("degree")).alias("_w")), "src"))
     out_w = cut_lineage(out_w)
     base = (1 - damping) / n
     rank = cut_lineage(deg.select(key, F.lit(1.0 / n).alias("rank")))

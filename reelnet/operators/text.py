@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelnet.functions import bigrams, tokens, word_sequences
-from reelnet.session import broadcast_if_small
+from reelnet.session import broadcast_if_small, cut_lineage
 
 LEXICON_BROADCAST_ROWS = 2_000_000
 # Largest number of groups whose per-group totals are broadcast in top_terms.
 GROUP_BROADCAST_ROWS = 100_000
-# Scores are summed in fixed point (units of 1e-8) so the mean is exact up to one final
-# division, and independent of partitioning and summation order.
-SCORE_UNITS = 100_000_000
+# Scores are summed as decimals, so the mean does not depend on partitioning and summation order.
+SCORE_TYPE = "decimal(38, 18)"
 
 
 def with_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -58,8 +57,8 @@ def top_terms(counts: DataFrame, by: str, k: int, n_groups: int | None = None) -
         n_groups = counts.select(by).distinct().count()
     # totals holds one row per group and the group count is known, so below the bound it
     # is broadcast: a join shuffled on the group would send a whole group to one task.
-    if n_groups <= GROUP_BROADCAST_ROWS:
-        totals = F.broadcast(totals)
+    # Above it the totals are stored: Spark then knows their size and can split a group's terms.
+    totals = F.broadcast(totals) if n_groups <= GROUP_BROADCAST_ROWS else cut_lineage(totals)
     scored = (counts.join(totals, by).join(df_t, "term")
               .select(by, "term",
                       ((F.col("count") / F.col("_total"))
@@ -73,8 +72,6 @@ def lexicon_sentiment(docs: DataFrame, lexicon: DataFrame, key: str = "path",
                       text: str = "text") -> DataFrame:
     """(key, score, n_matched): mean lexicon score of the matched token occurrences.
 
-    The mean is taken over scores in units of 1e-8, summed as integers.
-
     Terms are lower-cased before matching.  The lexicon is broadcast when its row count is
     below a checked bound, and joined by a shuffle otherwise; the outer join keeps
     documents with no match (score NULL, n_matched 0).
@@ -83,10 +80,8 @@ def lexicon_sentiment(docs: DataFrame, lexicon: DataFrame, key: str = "path",
     lex = broadcast_if_small(lex, LEXICON_BROADCAST_ROWS)
     ex = docs.select(key, F.explode_outer(tokens(F.col(text))).alias("_tok"))
     j = ex.join(lex, "_tok", "left")
-    units = F.round(F.col("_score") * SCORE_UNITS).cast("long")
-    agg = j.groupBy(key).agg(F.sum(units).alias("_units"), F.count("_score").alias("n_matched"))
-    return agg.select(key, (F.col("_units").cast("double") / (F.lit(float(SCORE_UNITS)) * F.col("n_matched")))
-                      .alias("score"), "n_matched")
+    agg = j.groupBy(key).agg(F.sum(F.col("_score").cast(SCORE_TYPE)).alias("_sum"), F.count("_score").alias("n_matched"))
+    return agg.select(key, (F.col("_sum").cast("double") / F.col("n_matched")).alias("score"), "n_matched")
 
 
 def token_lengths(docs: DataFrame, text: str = "text") -> DataFrame:

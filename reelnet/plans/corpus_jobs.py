@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelnet.functions import SENTINEL, clean_markup, fold_name, mentions, plot_section, strip_space, unwrap_links
+from reelnet.functions import SENTINEL, clean_markup, fold_name, mentions, plot_section, strip_space, tokens, unwrap_links
 from reelnet.operators import catalog as cat
 from reelnet.operators import corpus as cor
 from reelnet.operators.near_duplicates import near_duplicate_groups
@@ -227,6 +227,53 @@ SELECT ok.film_id,
 FROM ok""")
 
 
+def resolve_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """(film_id, name, person_id, credited, n_people): known people behind the names that usable plots cite."""
+    plots = (cat.plot_corpus_from_pages(read_table(spark, root, "films"), read_table(spark, root, "wiki_pages"))
+             .filter(F.col("status") == "ok"))
+    cited = plots.select("film_id", F.explode(mentions(F.col("plot"))).alias("name"))
+    return cor.resolve_names(cited, read_table(spark, root, "persons"), read_table(spark, root, "cast_credits"))
+
+
+RESOLVE_MENTIONS_SQL = ("WITH " + _sql.PLOT_CORPUS_CTES + f""",
+m AS (SELECT DISTINCT film_id, name, {_fold_sql('name')} AS key
+      FROM (SELECT film_id, unnest({_mentions_sql('plot')}) AS name FROM plot_corpus WHERE status = 'ok')),
+bearers AS (SELECT person_id, {_fold_sql('name')} AS key FROM persons),
+c AS (SELECT DISTINCT film_id, person_id FROM cast_credits),
+j AS (SELECT m.film_id, m.name, count(*) AS n_people, count(c.person_id) AS n_credited, min(c.person_id) AS known, min(b.person_id) AS bearer
+      FROM m JOIN bearers b USING (key) LEFT JOIN c ON c.film_id = m.film_id AND c.person_id = b.person_id GROUP BY 1, 2)
+SELECT film_id, name, CASE WHEN n_credited = 1 THEN known WHEN n_credited = 0 AND n_people = 1 THEN bearer END AS person_id,
+       n_credited > 0 AS credited, n_people FROM j""")
+
+
+def plot_revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """(film_id, revision, previous_revision, n_tokens, n_added, n_removed): how much of each film's
+    plot changed from one usable page revision to the next."""
+    pages = read_table(spark, root, "wiki_pages").filter(F.col("markup").isNotNull())
+    # The words are cut out first, so that whole pages are neither sorted nor exchanged.
+    fetches = pages.select("film_id", "revision", "fetched_at", "page_id",
+                           tokens(clean_markup(plot_section(F.col("markup")))).alias("tokens"))
+    newest = (fetches.groupBy("film_id", "revision").agg(F.max(F.struct("fetched_at", "page_id", "tokens")).alias("f"))
+              .select("film_id", "revision", F.col("f.tokens").alias("tokens")))
+    return cor.revision_changes(newest, "film_id", "revision", "tokens")
+
+
+PLOT_REVISION_CHANGES_SQL = ("WITH usable AS (SELECT * FROM wiki_pages WHERE markup IS NOT NULL),\n" + _sql.SECTION_CTES.format(pages="usable") + f""",
+r AS (SELECT film_id, revision, page_id, lag(revision) OVER (PARTITION BY film_id ORDER BY revision) AS previous_revision
+      FROM (SELECT *, row_number() OVER (PARTITION BY film_id, revision ORDER BY fetched_at DESC, page_id DESC) AS rn FROM usable)
+      WHERE rn = 1),
+t AS (SELECT r.*, {_sql.tokens(_sql.clean('s.text'))} AS tk FROM r JOIN section s USING (page_id)),
+n AS (SELECT film_id, revision, term, count(*) AS n FROM (SELECT film_id, revision, unnest(tk) AS term FROM t) GROUP BY 1, 2, 3),
+d AS (SELECT t.film_id, t.revision, coalesce(a.n, 0) - coalesce(b.n, 0) AS more
+      FROM t JOIN (SELECT DISTINCT film_id, term FROM n) v USING (film_id)
+      LEFT JOIN n a ON a.film_id = t.film_id AND a.revision = t.revision AND a.term = v.term
+      LEFT JOIN n b ON b.film_id = t.film_id AND b.revision = t.previous_revision AND b.term = v.term)
+SELECT t.film_id, t.revision, t.previous_revision, len(t.tk) AS n_tokens,
+       coalesce(sum(d.more) FILTER (WHERE d.more > 0), 0)::BIGINT AS n_added,
+       coalesce(-sum(d.more) FILTER (WHERE d.more < 0), 0)::BIGINT AS n_removed
+FROM t LEFT JOIN d USING (film_id, revision) GROUP BY ALL""")
+
+
 def extract_plot_corpus(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """(film_id, plot, status): the project's corpus, one cleaned plot per catalogue film.
 

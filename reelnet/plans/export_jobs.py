@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelnet.functions import SENTINEL
 from reelnet.operators import catalog as cat
+from reelnet.operators import corpus as cor
 from reelnet.plans import _sql
 from reelnet.plans.catalog_jobs import BUILD_FILM_CATALOG_SQL
 from reelnet.sources.plot_folder import fit_name, read_plot_folder, write_plot_folder
@@ -75,6 +76,16 @@ def read_plot_files(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("path", F.coalesce("full", "path")).select(*files.columns))
 
 
+def sync_plot_files(spark: SparkSession, root: str) -> DataFrame:
+    """(category, year, slug, action, path): which stored plot files to add, fill, rewrite, remove
+    or keep so that they hold what the current pages give; 'lost' marks plots that the pages lack now."""
+    slug = F.regexp_extract("path", r"([^/]*)\.txt$", 1)
+    wanted = plot_files_to_write(read_table(spark, root, "films"), read_table(spark, root, "genre_listings"),
+                                 read_table(spark, root, "wiki_pages")).withColumn("slug", slug)
+    stored = cor.parse_plot_paths(read_table(spark, root, "plot_files")).filter(F.col("reason").isNull())
+    return cor.sync_actions(wanted, stored)
+
+
 def upsert_page_revisions(spark: SparkSession, root: str, store_path: str | None = None,
                           n_batches: int = 1) -> DataFrame:
     """Merge wiki_pages into a store holding the newest usable revision per film.
@@ -98,3 +109,17 @@ rows AS (SELECT c.film_id, c.category, c.year, c.slug, p.status = 'missing' AS m
 first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY category, year, slug ORDER BY film_id) AS rn
                          FROM rows) WHERE rn = 1)
 SELECT category, year, count(*) AS n_files, count(*) FILTER (WHERE missing) AS n_missing FROM first GROUP BY 1, 2""")
+
+
+SYNC_PLOT_FILES_SQL = ("WITH " + _sql.PLOT_CORPUS_CTES + ",\ncatalog AS (" + BUILD_FILM_CATALOG_SQL + f"""),
+want AS (SELECT * FROM (SELECT c.category, c.year, c.slug, {_sql.clean("CASE WHEN p.status = 'missing' THEN 'Plot not found.' ELSE p.plot END")} AS wants,
+                               row_number() OVER (PARTITION BY c.category, c.year, c.slug ORDER BY c.film_id) AS rn
+                        FROM catalog c JOIN plot_corpus p USING (film_id) WHERE c.category IS NOT NULL AND c.year IS NOT NULL) WHERE rn = 1),
+have AS (SELECT * FROM (SELECT regexp_extract(path, '{_sql.PLOT_PATH}', 2) AS category, CAST(regexp_extract(path, '{_sql.PLOT_PATH}', 3) AS INTEGER) AS year,
+                               regexp_extract(path, '{_sql.PLOT_PATH}', 4) AS slug, path, {_sql.clean('content')} AS has, modified_at
+                        FROM plot_files WHERE regexp_matches(path, '{_sql.PLOT_PATH}'))
+         QUALIFY row_number() OVER (PARTITION BY category, year, slug ORDER BY modified_at DESC, path) = 1)
+SELECT category, year, slug,
+       CASE WHEN wants IS NULL THEN 'remove' WHEN has IS NULL THEN 'add' WHEN has = wants THEN 'keep' WHEN has = 'Plot not found.' THEN 'fill'
+            WHEN wants = 'Plot not found.' THEN 'lost' ELSE 'rewrite' END AS action, path
+FROM want FULL JOIN have USING (category, year, slug)""")

@@ -264,6 +264,13 @@ def approx_betweenness(spark: SparkSession, root: str, n_pivots: int = 64, seed:
     return it.approx_betweenness(nodes, links, n_pivots, seed)
 
 
+def approx_harmonic(spark: SparkSession, root: str) -> DataFrame:
+    """(node_id, harmonic): harmonic closeness of every node of G, estimated within a few percent
+    from one sketch a node, for networks too large for a row per connected pair."""
+    nodes, links = _simple(spark, root)
+    return it.approx_harmonic(nodes, links)
+
+
 def pagerank(spark: SparkSession, root: str) -> DataFrame:
     """(node_id, rank) after 10 rounds with damping 0.85."""
     nodes, links = _simple(spark, root)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from reelnet.functions import tokens
 from reelnet.operators import catalog as cat
+from reelnet.operators import iterative as it
 from reelnet.operators import corpus as cor
 from reelnet.operators import metrics as me
 from reelnet.operators import phrases
 from reelnet.operators import text as tx
 from reelnet.operators.stats import outcome_association
 from reelnet.plans import _sql
-from reelnet.plans.cast_jobs import cast_graph
+from reelnet.plans.cast_jobs import _cast_lpa_sql, cast_graph
 from reelnet.session import cut_lineage, new_work_path, read_table
 
 
@@ -94,7 +95,7 @@ def lexicon_sentiment(spark: SparkSession, root: str) -> DataFrame:
 LEXICON_SENTIMENT_SQL = _USABLE_CTE + f""",
 lex AS (SELECT lower(term) AS tok, score FROM lexicon),
 t AS (SELECT path, unnest({_sql.tokens('text')}) AS tok FROM ok),
-m AS (SELECT t.path, sum(CAST(round(lex.score * 100000000) AS BIGINT))::DOUBLE / (100000000.0 * count(lex.score)) AS score,
+m AS (SELECT t.path, sum(CAST(round(lex.score * 100000000) AS BIGINT))::DOUBLE / 100000000.0 / count(lex.score) AS score,
              count(lex.score) AS n_matched FROM t JOIN lex USING (tok) GROUP BY 1)
 SELECT ok.path, m.score, coalesce(m.n_matched, 0) AS n_matched FROM ok LEFT JOIN m USING (path)"""
 
@@ -204,7 +205,7 @@ ok AS (SELECT film_id, plot AS text FROM plot_corpus WHERE status = 'ok'),
 lex AS (SELECT lower(term) AS tok, score FROM lexicon),
 t AS (SELECT film_id, unnest(""" + _sql.tokens('text') + """) AS tok FROM ok),
 sent AS (SELECT t.film_id, sum(CAST(round(lex.score * 100000000) AS BIGINT))::DOUBLE
-                 / (100000000.0 * count(lex.score)) AS sentiment FROM t JOIN lex USING (tok) GROUP BY 1),
+                 / 100000000.0 / count(lex.score) AS sentiment FROM t JOIN lex USING (tok) GROUP BY 1),
 ntok AS (SELECT film_id, len(""" + _sql.tokens('text') + """) AS n_tokens FROM ok),
 feat AS (SELECT f.film_id, cats.category, coalesce(cast_f.cast_size, 0) AS cast_size, cast_f.mean_cast_degree,
        pc.status, ntok.n_tokens, sent.sentiment, f.rating, f.box_office_usd
@@ -216,13 +217,16 @@ FILM_FEATURE_TABLE_SQL = FILM_FEATURES_CTES + "\nSELECT * FROM feat"
 
 def text_success_study(spark: SparkSession, root: str) -> DataFrame:
     """(category, feature, outcome, n, pearson, slope): plot sentiment and length against
-    rating and box office, per catalogue category, over films with a usable plot."""
-    feats = film_features(spark, root).filter(F.col("status") == "ok")
+    rating and box office, per catalogue category, over films with a usable plot.
+
+    A category without such films has rows with n = 0.
+    """
+    feats = film_features(spark, root)
     films = read_table(spark, root, "films")
     catalog = cat.build_catalog(films, read_table(spark, root, "genre_listings"))
     df = (feats.drop("category").join(catalog.select("film_id", "category"), "film_id")
           .filter(F.col("category").isNotNull()))
-    res = outcome_association(df, ["sentiment", "n_tokens"], ["rating", "box_office_usd"], by=["category"]).filter("n > 0")
+    res = outcome_association(df, ["sentiment", "n_tokens"], ["rating", "box_office_usd"], by=["category"])
     return res.select("category", "feature", "outcome", "n", "pearson", "slope")
 
 
@@ -230,7 +234,7 @@ def network_success_study(spark: SparkSession, root: str) -> DataFrame:
     """(feature, outcome, n, pearson, slope): cast size and cast connectedness against
     rating and box office over all films."""
     feats = film_features(spark, root)
-    res = outcome_association(feats, ["cast_size", "mean_cast_degree"], ["rating", "box_office_usd"]).filter("n > 0")
+    res = outcome_association(feats, ["cast_size", "mean_cast_degree"], ["rating", "box_office_usd"])
     return res.select("feature", "outcome", "n", "pearson", "slope")
 
 
@@ -240,8 +244,8 @@ def _assoc_sql(src: str, by: str, features: list[str], outcomes: list[str]) -> s
         for f in features for o in outcomes)
     grp = (by + ", " if by else "")
     return f"""al AS ({sel}),
-aa AS (SELECT {grp}feature, outcome, count(*) AS n, covar_pop(x, y) AS c, var_pop(x) AS vx, var_pop(y) AS vy
-      FROM al WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL)
+ab AS (SELECT {grp}feature, outcome, CASE WHEN y IS NOT NULL THEN x END AS x, CASE WHEN x IS NOT NULL THEN y END AS y FROM al),
+aa AS (SELECT {grp}feature, outcome, count(x) AS n, covar_pop(x, y) AS c, var_pop(x) AS vx, var_pop(y) AS vy FROM ab GROUP BY ALL)
 SELECT {grp}feature, outcome, n,
        CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN c / sqrt(vx * vy) END AS pearson,
        CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN c / vx END AS slope FROM aa"""
@@ -252,7 +256,7 @@ NETWORK_SUCCESS_STUDY_SQL = (FILM_FEATURES_CTES + ",\n"
                                           ["rating", "box_office_usd"]))
 
 TEXT_SUCCESS_STUDY_SQL = (FILM_FEATURES_CTES + """,
-feat_ok AS (SELECT * FROM feat WHERE status = 'ok' AND category IS NOT NULL),
+feat_ok AS (SELECT * FROM feat WHERE category IS NOT NULL),
 """ + _assoc_sql("feat_ok", "category", ["sentiment", "n_tokens"], ["rating", "box_office_usd"]))
 
 
@@ -273,3 +277,32 @@ w AS (SELECT DISTINCT film_id, rating, expected, n, array_to_string(t[i:i + n -
       FROM (SELECT *, unnest(range(1, len(t) - n + 2)) AS i FROM d, (SELECT unnest([1, 2, 3]) AS n)))
 SELECT term, CAST(n AS INTEGER) AS n_words, count(*) AS n_films, avg(rating) AS mean_rating, avg(expected) AS expected_rating
 FROM w GROUP BY 1, 2 HAVING count(*) >= 5""")
+
+
+def film_communities(credits: DataFrame, communities: DataFrame) -> DataFrame:
+    """(film_id, community): the community that holds most of a film's distinct people, ties to the smallest."""
+    votes = (credits.select("film_id", "person_id").distinct().join(communities, "person_id")
+             .groupBy("film_id", "community").agg(F.count(F.lit(1)).alias("n")))
+    return (votes.groupBy("film_id").agg(F.max(F.struct("n", (-F.col("community")).alias("less"))).alias("most"))
+            .select("film_id", (-F.col("most.less")).alias("community")))
+
+
+def community_vocabulary(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """(community, rank, term, tfidf): the ``k`` most characteristic plot words of each community of
+    people who often appear together, over the films that belong to it."""
+    credits = read_table(spark, root, "cast_credits")
+    people = it.label_propagation(*cast_graph(credits, min_weight=2)).withColumnRenamed("node_id", "person_id")
+    plots = _film_plots(spark, root).filter(F.col("status") == "ok").select("film_id", F.col("plot").alias("text"))
+    docs = cut_lineage(plots.join(film_communities(credits, people), "film_id"))
+    groups = docs.select("community").distinct().count()
+    counts = cut_lineage(tx.term_counts(docs, ["community"]))
+    return tx.top_terms(counts, "community", k, n_groups=groups).select("community", "rank", "term", "tfidf")
+
+
+COMMUNITY_VOCABULARY_SQL = _top_terms_sql(
+    _cast_lpa_sql() + ",\n" + _sql.PLOT_CORPUS_CTES + """,
+votes AS (SELECT cc.film_id, c5.label, count(*) AS n FROM (SELECT DISTINCT film_id, person_id FROM cast_credits) cc
+          JOIN c5 ON c5.node_id = cc.person_id GROUP BY 1, 2),
+home AS (SELECT film_id, arg_min(label, (-n, label)) AS community FROM votes GROUP BY 1),
+ok AS (SELECT p.film_id, home.community AS category, p.plot AS text FROM plot_corpus p JOIN home USING (film_id) WHERE p.status = 'ok')""", 20).replace(
+    "SELECT category, term, tfidf", "SELECT category AS community, term, tfidf")
