@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 # The text a plot file holds when no plot could be fetched.
 SENTINEL = "Plot not found."
 
-TOKEN = r"\p{L}+"
+BETWEEN_TOKENS = r"\P{L}+"
 # A cited name: 2 to 4 words, each an upper-case letter followed by lower-case letters.
 NAME = r"^\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+){1,3}$"
 
 
 def tokens(text: Column) -> Column:
     """Maximal runs of Unicode letters, lower-cased, as an array (empty for NULL text)."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
+    # Splitting takes time in proportion to the text; regexp_extract_all copies the text for every match.
+    found = F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN_TOKENS), "")
     return F.transform(found, lambda t: F.lower(t))
 
 
