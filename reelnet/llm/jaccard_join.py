@@ -5,9 +5,11 @@ sets of a band differ in at most k shingles, so if all possible shingles are dea
 agree in one part at least.  Each set has one signature for every part: a hash of its shingles there.  Sets
 that share a signature are compared exactly, so no link is missed and none is made up.
 
-A signature of many sets is not expanded into pairs: its sets are compared with one of them first.  Where
-they still belong to several components, they are compared in blocks, and only links between components
-are returned.
+It is also known in how many parts two linked sets agree at least.  Pairs that share fewer signatures are
+not compared, and a set that has enough signatures of few sets finds all its links through these.  Only sets
+without them, as in large groups of near copies, are compared by signatures of many sets: never in all pairs, but
+with one of them first.  Where they still belong to several components, they are compared in blocks, and only
+links between components are returned.
 """
 
 from __future__ import annotations
@@ -26,12 +28,16 @@ from reelnet.operators.iterative import connected_components
 from reelnet.session import cut_lineage, read_table
 
 SHINGLE = 5
+#: For so many parts in which linked sets may differ, one more is made in which they agree.
+SPARE = 12
 #: Sets link when PERCENT of their union is shared.
 PERCENT = 80
 #: Signatures that are searched for equal ones together.
 BUCKET_SIGNATURES = 2_000_000
 #: Sets that share a signature and are compared in pairs at once.
 FEW = 8
+#: Rounds in which one set of every frequent signature is compared with the others, before all that are left.
+LEADERS = 2
 #: Sets of a frequent signature that are compared with each other in one task.
 BLOCK = 256
 
@@ -60,22 +66,24 @@ def size_bands(largest: int) -> np.ndarray:
     return np.array(ends)
 
 
-def part_signatures(text: np.ndarray, shingle: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+def part_signatures(text: np.ndarray, shingle: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number and signature of every part that a set has, in each band whose sets it may link with.
 
+    The third array tells for each text how many signatures it shares at least with every set that it links with.
+
     A part without shingles agrees in most sets and gives no signature.  Only where a set has so many of
     them that they could be all it shares with a linked set, they give one too.
     """
     size = np.bincount(text, minlength=texts)
     ends = size_bands(2 * int(size.max(initial=0)) + 4)
     own = np.searchsorted(ends, size)
-    owner, found = [], []
+    owner, found, surely = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], np.full(texts, 1 << 30)
     for above in (0, 1):
         end = ends[own + above]
         # A set links with none of the band above if it is smaller than 0.8 times the least one there.
         joins = (size > 0) & ((above == 0) | (5 * size >= 4 * (ends[own] + 1)))
         differ = 2 * end // 9
-        parts = differ + 1 + np.where(differ > 0, 1 + differ // 25, 0)
+        parts = differ + 1 + np.where(differ > 0, 1 + differ // SPARE, 0)
         here = joins[text]
         t, s = text[here], shingle[here]
         if not len(t):
@@ -87,24 +95,26 @@ def part_signatures(text: np.ndarray, shingle: np.ndarray, texts: int) -> tuple[
         place = mix(end[t].astype(np.uint64) << np.uint64(32) | part.astype(np.uint64))
         found.append(mix(np.add.reduceat(mix(s, 1), starts) + place))
         empty = parts - np.bincount(t, minlength=texts)
-        for i in np.flatnonzero(joins & (empty >= parts - (size + np.minimum(end, size * 5 // 4)) // 9)):
+        agree = parts - (size + np.minimum(end, size * 5 // 4)) // 9 - empty
+        surely = np.where(joins, np.minimum(surely, np.maximum(agree, 0)), surely)
+        for i in np.flatnonzero(joins & (agree <= 0)):
             none = np.setdiff1d(np.arange(parts[i]), part[t == i])
             owner.append(np.full(len(none), i))
             found.append(mix(end[i].astype(np.uint64) << np.uint64(32) | none.astype(np.uint64), 2))
-    return (np.concatenate(owner), np.concatenate(found)) if owner else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+    return np.concatenate(owner), np.concatenate(found), surely
 
 
 def _signed(text: Column) -> Column:
-    """Set size and packed signatures of each text."""
-    @F.pandas_udf("n long, signatures binary")
+    """Set size, packed signatures and number of those shared with every linked set, of each text."""
+    @F.pandas_udf("n long, surely long, signatures binary")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             of, shingle = shingle_sets(pa.array(texts, pa.large_string()))
-            owner, found = part_signatures(of, shingle, len(texts))
+            owner, found, surely = part_signatures(of, shingle, len(texts))
             order = np.argsort(owner, kind="stable")
             packed = found[order].view(np.uint8).reshape(-1, 8)[:, :_SIGN_BYTES]
             bounds = np.searchsorted(owner[order], np.arange(len(texts) + 1))
-            yield pd.DataFrame({"n": np.bincount(of, minlength=len(texts)),
+            yield pd.DataFrame({"n": np.bincount(of, minlength=len(texts)), "surely": surely,
                                 "signatures": [packed[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]})
 
     return sign(text)
@@ -117,9 +127,9 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def shared_signatures(sets: DataFrame, few: int = FEW, bucket_signatures: int = BUCKET_SIGNATURES) -> DataFrame:
-    """(signature, u, v): sets that share a signature.
+    """(signature, u, v, n): sets that share a signature.
 
-    For up to ``few`` sets these are all pairs, with a null signature.  Of more, each one comes with the first of them.
+    Up to ``few`` sets are paired, with ``n`` signatures in common.  Of more, each one comes alone as ``v``, with the signature.
     """
     total = sets.agg(F.sum(F.octet_length("signatures"))).first()[0] or 0
     buckets = total // _SIGN_BYTES // bucket_signatures + 1
@@ -151,14 +161,15 @@ def shared_signatures(sets: DataFrame, few: int = FEW, bucket_signatures: int =
         for k in range(1, few):
             at = np.flatnonzero((first[k:] == first[:-k]) & ~crowd[k:])
             pairs.append(np.stack([owner[at], owner[at + k]], 1))
-        pairs = np.unique(np.concatenate(pairs), axis=0)
-        many = np.flatnonzero(crowd)
-        return pa.table({"signature": pa.array(np.concatenate([np.zeros(len(pairs), np.int64), found[many].astype(np.int64)]),
-                                               mask=np.arange(len(pairs) + len(many)) < len(pairs)),
-                         "u": np.concatenate([pairs[:, 0], owner[first[many]]]), "v": np.concatenate([pairs[:, 1], owner[many]])})
+        pairs, n = np.unique(np.concatenate(pairs), axis=0, return_counts=True)
+        none = lambda x: pa.nulls(len(x), pa.int64())
+        alone = owner[crowd]
+        return pa.table({"signature": pa.concat_arrays([none(pairs), pa.array(found[crowd].astype(np.int64))]),
+                         "u": pa.concat_arrays([pa.array(pairs[:, 0]), none(alone)]), "v": np.concatenate([pairs[:, 1], alone]),
+                         "n": pa.concat_arrays([pa.array(n), none(alone)])})
 
     return (sets.select("set_id", "signatures").mapInArrow(deal, "bucket long, found binary, high binary, low binary")
-            .groupBy("bucket").applyInArrow(match, "signature long, u long, v long"))
+            .groupBy("bucket").applyInArrow(match, "signature long, u long, v long, n long"))
 
 
 def linked(first: Column, second: Column) -> Column:
@@ -202,15 +213,25 @@ def _join_components(sets: DataFrame, links: DataFrame) -> DataFrame:
     return cut_lineage(found)
 
 
-def _links_in_crowds(crowds: DataFrame, components: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Links (u, v) between components whose sets share a frequent signature and have not been compared yet."""
-    members = crowds.select("signature", F.col("v").alias("set_id")).join(components, "set_id")
-    parts = cut_lineage(members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n")))
+def _open_members(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the signatures whose sets are not all in one component, with the largest component there."""
+    members = cut_lineage(crowds.join(components, "set_id"))
+    parts = members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
     still_open = cut_lineage(parts.groupBy("signature").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
-                       .filter("parts > 1").select("signature", F.col("most.component").alias("largest"),
-                                                   F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
-                                                   F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("asking_blocks")))
-    members = members.join(still_open, "signature")
+                             .filter("parts > 1").select("signature", F.col("most.component").alias("largest"),
+                                                         F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
+                                                         F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("asking_blocks")))
+    return cut_lineage(members.join(still_open, "signature"))
+
+
+def _linked_pairs(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Those of the pairs (u, v) whose texts link."""
+    return cut_lineage(pairs.join(bodies.withColumnsRenamed({"set_id": "u", "body": "a"}), "u")
+                       .join(bodies.withColumnsRenamed({"set_id": "v", "body": "b"}), "v").filter(linked(F.col("a"), F.col("b"))).select("u", "v"))
+
+
+def _links_in_crowds(members: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Links (u, v) between components whose sets share a frequent signature and have not been compared yet."""
     key = ["signature", "asking", "asked"]
     block = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -227,7 +248,7 @@ def _links_in_crowds(crowds: DataFrame, components: DataFrame, bodies: DataFrame
 
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", few: int = FEW,
-                 bucket_signatures: int = BUCKET_SIGNATURES) -> DataFrame:
+                 bucket_signatures: int = BUCKET_SIGNATURES, leaders: int = LEADERS) -> DataFrame:
     """(text_key, n_shingles, component_id) of every distinct text (``text_key`` is its MD5 digest).
 
     ``component_id`` is the smallest document id that links lead to, the text's own included.  A text of
@@ -239,21 +260,39 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), text_key(F.col(text_col)).alias("text_key"))
     sets = stored(keyed.select("text_key", "id", _signed(F.col("body")).alias("s")).groupBy("text_key")
                   .agg(F.min("id").alias("id"), F.any_value("s").alias("s"))
-                  .select("text_key", "id", "s.n", "s.signatures", F.monotonically_increasing_id().alias("set_id")), "shingle-sets")
+                  .select("text_key", "id", "s.n", "s.surely", "s.signatures", F.monotonically_increasing_id().alias("set_id")), "shingle-sets")
     shared = stored(shared_signatures(sets.filter("n > 0"), few, bucket_signatures), "shared-signatures")
-    pairs = cut_lineage(shared.filter("u != v").select("u", "v").distinct())
-    needed = cut_lineage(pairs.select(F.explode(F.array("u", "v")).alias("set_id")).distinct().join(sets.select("set_id", "text_key"), "set_id"))
+    crowds = shared.filter("signature IS NOT NULL").select("signature", F.col("v").alias("set_id"))
+    # How many signatures of few sets each set shares with every linked one; none if they may all be in crowds.
+    crowded = crowds.groupBy("set_id").agg(F.count(F.lit(1)).alias("lost"))
+    least = cut_lineage(sets.select("set_id", "surely").join(crowded, "set_id", "left")
+                        .select("set_id", F.greatest(F.col("surely") - F.coalesce("lost", F.lit(0)), F.lit(0)).alias("least")))
+    crowds = cut_lineage(crowds.join(least.filter("least = 0"), "set_id", "left_semi"))
+    few_share = (shared.filter("signature IS NULL").groupBy("u", "v").agg(F.sum("n").alias("n"))
+                 .join(least.withColumnsRenamed({"set_id": "u", "least": "of_u"}), "u").join(least.withColumnsRenamed({"set_id": "v", "least": "of_v"}), "v")
+                 .filter("n >= of_u AND n >= of_v"))
+    pairs = cut_lineage(few_share.select("u", "v"))
+    needed = cut_lineage(pairs.select(F.explode(F.array("u", "v")).alias("set_id")).union(crowds.select("set_id")).distinct()
+                         .join(sets.select("set_id", "text_key"), "set_id"))
     bodies = stored(keyed.select("text_key", "body").join(needed, "text_key").groupBy("set_id").agg(F.any_value("body").alias("body")),
                     "compared-texts")
-    links = cut_lineage(pairs.join(bodies.withColumnsRenamed({"set_id": "u", "body": "a"}), "u")
-                        .join(bodies.withColumnsRenamed({"set_id": "v", "body": "b"}), "v").filter(linked(F.col("a"), F.col("b"))).select("u", "v"))
-    known = needed.select("set_id")
+    known, links = needed.select("set_id"), _linked_pairs(pairs, bodies)
     components = _join_components(known, links)
-    crowds = shared.filter("signature IS NOT NULL")
-    if not crowds.isEmpty():
-        more = cut_lineage(_links_in_crowds(crowds, components, bodies))
+    for turn in range(leaders + 1):
+        members = _open_members(crowds, components)
+        if members.isEmpty():
+            break
+        if turn == leaders:
+            more = cut_lineage(_links_in_crowds(members, bodies))
+        else:
+            # One set of each signature is compared with all others there, and is then done with it.
+            first = cut_lineage(members.filter("component != largest").groupBy("signature").agg(F.min(F.struct("set_id", "component")).alias("first")))
+            asked = members.join(first, "signature").filter("component != first.component").select(F.col("first.set_id").alias("u"), F.col("set_id").alias("v"))
+            more = _linked_pairs(asked.distinct(), bodies)
+            crowds = cut_lineage(members.select("signature", "set_id").join(first.select("signature", "first.set_id"), ["signature", "set_id"], "left_anti"))
         if not more.isEmpty():
-            components = _join_components(known, links.union(more))
+            links = links.union(more)
+            components = _join_components(known, links)
     labelled = cut_lineage(sets.join(components, "set_id", "left").select("text_key", "id", "n", F.coalesce("component", "set_id").alias("component")))
     least = cut_lineage(labelled.groupBy("component").agg(F.min("id").alias("component_id")))
     return labelled.join(least, "component").select("text_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).alias("component_id"))

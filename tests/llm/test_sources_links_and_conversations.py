@@ -39,8 +39,8 @@ def test_shares_of_very_frequent_terms_are_exact():
     assert divergence.shares(np.array([count, 0]), np.array([size, 7])).tolist() == [1 + 10 ** 9 * (count + 1) // size, 1 + 10 ** 9 // 7]
 
 
-@pytest.mark.parametrize("few,bucket", [(jaccard_join.FEW, jaccard_join.BUCKET_SIGNATURES), (2, 50)])
-def test_similar_documents_equal_brute_force(spark, monkeypatch, few, bucket):
+@pytest.mark.parametrize("few,bucket,leaders", [(jaccard_join.FEW, jaccard_join.BUCKET_SIGNATURES, jaccard_join.LEADERS), (2, 50, 1), (2, 500, 0)])
+def test_similar_documents_equal_brute_force(spark, monkeypatch, few, bucket, leaders):
     """Edits of edits, texts around the smallest sizes, and texts that share a passage only."""
     monkeypatch.setattr(jaccard_join, "BLOCK", 16)
     rng, shared = random.Random(3), words(9, 30, "xyz")
@@ -67,7 +67,7 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, few, bucket):
                 parent = {k: low if v == high else v for k, v in parent.items()}
 
     docs = spark.createDataFrame(rows, "doc_id long, text string, id int, n int").repartition(3)
-    found = jaccard_join.join_similar(docs, few=few, bucket_signatures=bucket)
+    found = jaccard_join.join_similar(docs, few=few, bucket_signatures=bucket, leaders=leaders)
     got = {r.doc_id: (r.n_shingles, r.doc_id if r.component_id is None else r.component_id) for r in
            docs.withColumn("text_key", jaccard_join.text_key(docs.text)).join(found, "text_key").collect()}
     assert got == {i: (len(sets[i]), parent[i]) for i in sets}
