@@ -9,6 +9,7 @@ aligned in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -32,6 +33,7 @@ IMPLIED_END = {
     "tr": ({"tr"}, {"table"}), "tbody": ({"tbody", "thead", "tfoot"}, {"table"}), "thead": ({"tbody", "thead", "tfoot"}, {"table"}),
     "tfoot": ({"tbody", "thead", "tfoot"}, {"table"}), "body": ({"head"}, set()),
 }
+ROWS = {"tr", "tbody", "thead", "tfoot"}
 _ENDS_PARAGRAPH = BLOCKS - {"caption", "tbody", "tfoot", "thead", "tr", "body", "html", "option", "legend"}
 _PARAGRAPH_BOUNDARY = {"table", "td", "th", "caption", "button"}
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -70,10 +72,15 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.count: Counter[str] = Counter()  # of open elements by name, so that deep nesting is not searched for each tag
         self.hidden = 0  # depth from which on elements are invisible; 0: none
         self.flows, self.tables, self.lists = [_Flow()], [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ROWS:
+            self._end_open({"td", "th"}, {"table"})
+        if tag in ROWS - {"tr"}:
+            self._end_open({"tr"}, {"table"})
         if tag in IMPLIED_END:
             self._end_open(*IMPLIED_END[tag])
         elif tag not in VOID and "head" in self.open[-1:] and tag not in INVISIBLE:
@@ -89,6 +96,7 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         self.open.append(tag)
+        self.count[tag] += 1
         if self.hidden:
             return
         given = dict(attrs)
@@ -115,16 +123,20 @@ class _Page(HTMLParser):
         self.handle_starttag(tag, attrs)  # a slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.open:
+        if self.count[tag]:
             self._close(tag)
         elif tag in ("p", "br") and not self.hidden:
             self.flows[-1].gap(2 if tag == "p" else 1)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1:] == ["head"] and data.strip():
+            self._close("head")  # text is never part of the head
         if not self.hidden:
-            self.flows[-1].write(data, "pre" in self.open or "textarea" in self.open)
+            self.flows[-1].write(data, self.count["pre"] > 0 or self.count["textarea"] > 0)
 
     def _end_open(self, tags: set[str], boundary: set[str]) -> None:
+        if not any(self.count[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i] in tags:
                 while len(self.open) > i:
@@ -145,6 +157,7 @@ class _Page(HTMLParser):
 
     def _pop(self) -> None:
         tag = self.open.pop()
+        self.count[tag] -= 1
         if self.hidden:
             if len(self.open) < self.hidden:
                 self.hidden = 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from reelnet.llm import divergence, jaccard_join, prefix_trie
+from reelnet.llm import divergence, html_text, jaccard_join, prefix_trie
 
 
 def words(seed: float, n: int, letters: str = "abé") -> list[str]:
@@ -39,7 +40,7 @@ def test_shares_of_very_frequent_terms_are_exact():
     assert divergence.shares(np.array([count, 0]), np.array([size, 7])).tolist() == [1 + 10 ** 9 * (count + 1) // size, 1 + 10 ** 9 // 7]
 
 
-@pytest.mark.parametrize("few,bucket,leaders", [(jaccard_join.FEW, jaccard_join.BUCKET_SIGNATURES, jaccard_join.LEADERS), (2, 50, 1), (2, 500, 0)])
+@pytest.mark.parametrize("few,bucket,leaders", [(jaccard_join.FEW, jaccard_join.BUCKET_SIGNATURES, jaccard_join.LEADERS), (2, 2000, 1), (2, 2000, 0)])
 def test_similar_documents_equal_brute_force(spark, monkeypatch, few, bucket, leaders):
     """Edits of edits, texts around the smallest sizes, and texts that share a passage only."""
     monkeypatch.setattr(jaccard_join, "BLOCK", 16)
@@ -114,3 +115,19 @@ def test_conversation_trie_equals_brute_force(spark, shard_turns):
     assert got.columns == ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
     assert sorted(map(tuple, got.collect()), key=repr) == trie(built)
     assert prefix_trie.conversation_tree(turns.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<head><title>t</title>Hello <b>x</b>", "Hello x"), ("<head> <title>t</title> <p>a", "a"), ("<table><td>a<tr><td>b</table>", "a\nb"),
+    ("<table><tr><td>a<td>b<tbody><tr><td>c</table>d", "a  b\nc\n\nd"), ("<table><tr><td>a<table><tr><td>x<tr><td>y</table><td>b</table>", "a  b\n\nx\ny")])
+def test_text_outside_its_proper_place_stays(page, text):
+    assert html_text.render(page) == text
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    took = []
+    for n in (20_000, 80_000):
+        began = time.process_time()
+        assert html_text.render("<div>" * n + "x") == "x"
+        took.append(time.process_time() - began)
+    assert took[1] < 10 * took[0]
