@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelnet.functions import SENTINEL, clean_markup, plot_section, slugify, strip_space
@@ -72,14 +72,16 @@ def colliding_slugs(catalog: DataFrame) -> DataFrame:
 NEWEST_ORDER = ("revision", "fetched_at", "page_id")
 
 
-def newest_fetch(pages: DataFrame, key: str = "film_id") -> DataFrame:
+def newest_fetch(pages: DataFrame, key: str = "film_id", keep: Column | None = None) -> DataFrame:
     """Per film, its fetch with non-null markup that has the largest revision, then the
     latest fetched_at, then the largest page_id.
 
     A max over a struct led by the ordering fields is a map-side-combinable aggregate, so
-    only one candidate per film and partition crosses the shuffle.
+    only one candidate per film and partition crosses the shuffle.  ``keep``, taken from each page
+    beforehand, replaces its markup, so that whole pages are neither sorted nor shuffled.
     """
     best = (pages.filter(F.col("markup").isNotNull())
+            .select(key, *NEWEST_ORDER, (F.col("markup") if keep is None else keep).alias("markup"))
             .groupBy(key)
             .agg(F.max(F.struct(*NEWEST_ORDER, "markup")).alias("_b")))
     return best.select(key, "_b.page_id", "_b.revision", "_b.fetched_at", "_b.markup")
@@ -100,7 +102,6 @@ def plot_status(plot) -> "F.Column":
 
 def plot_corpus_from_pages(films: DataFrame, pages: DataFrame) -> DataFrame:
     """(film_id, plot, status): the cleaned plot section of each film's newest usable fetch."""
-    newest = newest_fetch(pages).select(
-        "film_id", clean_markup(plot_section(F.col("markup"))).alias("plot"))
+    newest = newest_fetch(pages, keep=plot_section(F.col("markup"))).select("film_id", clean_markup(F.col("markup")).alias("plot"))
     return (films.select("film_id").join(newest, "film_id", "left")
             .select("film_id", "plot", plot_status(F.col("plot")).alias("status")))

@@ -38,9 +38,8 @@ def attach_text(spark: SparkSession, root: str) -> DataFrame:
     """(film_id, text): every catalogue film with the plot section of its newest usable
     fetch, or the sentinel when it has none."""
     films = read_table(spark, root, "films")
-    newest = cat.newest_fetch(read_table(spark, root, "wiki_pages"))
-    texts = newest.select("film_id", plot_section(F.col("markup")).alias("text"))
-    return cat.attach_text(films, texts)
+    newest = cat.newest_fetch(read_table(spark, root, "wiki_pages"), keep=plot_section(F.col("markup")))
+    return cat.attach_text(films, newest.withColumnRenamed("markup", "text"))
 
 
 ATTACH_TEXT_SQL = ("WITH " + _sql.NEWEST_CTE + ",\n" + _sql.SECTION_CTES.format(pages="newest") + """
