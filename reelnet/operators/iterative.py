@@ -40,9 +40,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, key: str = "node_id
               .agg(F.min("dst").alias("_m")))
     labels = cut_lineage(nodes.select(key).join(centre, key, "left")
                          .select(key, F.least(F.col(key), F.coalesce("_m", F.col(key))).alias("component")))
-    # Stored, so that Spark can split the nodes of a component that holds most of them.
-    sizes = cut_lineage(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
-    return labels.join(sizes, "component").select(key, "component", "size")
+    # Isolated nodes need no entry.  So where one component holds most nodes, the stored table is small, and Spark
+    # broadcasts it instead of sending that component to one task.
+    sizes = cut_lineage(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"))
+    return labels.join(sizes, "component", "left").select(key, "component", F.coalesce("size", F.lit(1)).cast("long").alias("size"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:

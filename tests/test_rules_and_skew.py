@@ -8,7 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from reelnet.functions import SENTINEL, plot_section
+from reelnet.operators import catalog as cat
 from reelnet.operators import corpus as cor
+from reelnet.operators import iterative as it
 from reelnet.operators import metrics as me
 from reelnet.operators import pairs as pr
 from reelnet.operators import text as tx
@@ -59,6 +62,26 @@ def test_network_measures_with_a_hub(spark, small_partitions):
     assert me.degree_assortativity(nodes, links).first().r < -0.9
 
 
+def test_nodes_of_a_giant_component_stay_in_their_partitions(spark):
+    links = spark.range(1, 20_001, 1, 16).select(F.lit(0).cast("long").alias("u"), F.col("id").alias("v")) \
+        .union(spark.createDataFrame([(30_000, 30_001)], "u long, v long"))
+    nodes = spark.range(0, 30_002, 1, 16).withColumnRenamed("id", "node_id")
+    found = it.connected_components(nodes, links)
+    assert "BroadcastHashJoin" in final_plan(found).split("Initial Plan")[0]
+    assert {r.component: r.size for r in found.filter("size > 1").distinct().collect()} == {0: 20_001, 30_000: 2}
+
+
+def test_newest_fetch_and_attached_text(spark):
+    """Made-up pages: the newest revision without a plot section still counts, one without markup does not."""
+    plot = "== Plot ==\n%s\n== Cast ==\nx"
+    rows = [(1, 1, 10, 5, plot % "old"), (2, 1, 11, 4, plot % "new"), (3, 1, 12, 9, None), (4, 2, 1, 1, plot % "had one"), (5, 2, 2, 1, "no section"),
+            (6, 3, 1, 1, plot % "a"), (7, 3, 1, 2, plot % "b"), (8, 3, 1, 2, plot % "c")]
+    pages = spark.createDataFrame(rows, "page_id long, film_id long, revision long, fetched_at long, markup string")
+    texts = cat.newest_fetch(pages, keep=plot_section(F.col("markup"))).withColumnRenamed("markup", "text")
+    films = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "film_id long")
+    assert dict(map(tuple, cat.attach_text(films, texts).collect())) == {1: "new", 2: SENTINEL, 3: "c", 4: SENTINEL}
+
+
 def test_cooccurrence_weights(spark):
     rows = [("f", 1), ("f", 2), ("f", 2), ("g", 1), ("g", 2), ("g", 3), ("h", 3), (None, 1), ("h", None)]
     films = spark.createDataFrame(rows, "film string, person long")
