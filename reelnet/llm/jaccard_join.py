@@ -7,9 +7,11 @@ that share a signature are compared exactly, so no link is missed and none is ma
 
 It is also known in how many parts two linked sets agree at least.  Pairs that share fewer signatures are
 not compared, and a set that has enough signatures of few sets finds all its links through these.  Only sets
-without them, as in large groups of near copies, are compared by signatures of many sets: never in all pairs, but
-with one of them first.  Where they still belong to several components, they are compared in blocks, and only
-links between components are returned.
+without them, as in large groups of near copies, are compared by signatures of many sets.  Such sets share dozens
+of them, so each goes to one crowd first, that of its most frequent signature.  Sets of two crowds that share
+another signature are compared afterwards, once for each two crowds.  No crowd is expanded into pairs: one of its sets is
+compared with all others first.  Where they still belong to several components, they are compared in blocks, and
+only links between components are returned.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from reelnet.llm.storage import keep_batches_small, stored
 from reelnet.llm.text_arrays import NOT_SPACE, mix, pieces, shingles, utf8, words
 from reelnet.operators.iterative import connected_components
-from reelnet.session import cut_lineage, read_table
+from reelnet.session import broadcast_if_small, cut_lineage, read_table
 
 SHINGLE = 5
 #: For so many parts in which linked sets may differ, one more is made in which they agree.
@@ -36,10 +38,12 @@ PERCENT = 80
 BUCKET_SIGNATURES = 2_000_000
 #: Sets that share a signature and are compared in pairs at once.
 FEW = 8
-#: Rounds in which one set of every frequent signature is compared with the others, before all that are left.
-LEADERS = 2
-#: Sets of a frequent signature that are compared with each other in one task.
+#: Rounds in which one set of every crowd is compared with the others, before all that are left.
+LEADERS = 1
+#: Sets of a crowd that are compared with each other in one task.
 BLOCK = 256
+#: Texts to compare up to which their keys (about 50 bytes each) are broadcast, so that no other text is shuffled.
+BROADCAST_TEXTS = 500_000
 
 _HASH_BITS, _SIGN_BYTES = 48, 6
 _LOW = np.uint64((1 << _HASH_BITS) - 1)
@@ -52,7 +56,8 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for i, j in pieces(offsets):
         hashes, bounds = shingles(*words(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], NOT_SPACE), SHINGLE)
         of = np.repeat(np.arange(j - i, dtype=np.uint64), np.diff(bounds))
-        key = np.unique(of << np.uint64(_HASH_BITS) | hashes & _LOW)
+        key = np.sort(of << np.uint64(_HASH_BITS) | hashes & _LOW)
+        key = key[np.flatnonzero(np.diff(key, prepend=~key[:1]))]
         text.append((key >> np.uint64(_HASH_BITS)).astype(np.int64) + i)
         shingle.append(key & _LOW)
     return np.concatenate(text), np.concatenate(shingle)
@@ -207,10 +212,20 @@ def links_between(texts: pa.Array, component: np.ndarray, side: np.ndarray) -> n
     return np.array(sorted(out), np.int64).reshape(-1, 2)
 
 
-def _join_components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """(set_id, component) after joining all sets that ``links`` (u, v) connect."""
-    found = connected_components(sets, links, "set_id").select("set_id", "component")
-    return cut_lineage(found)
+def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (set_id, component) after joining those with sets that ``links`` (u, v) name.
+
+    Results are stored, not checkpointed: a checkpoint passes on what Spark infers about its columns, and that
+    grows with every merge until planning takes longer than the work.
+    """
+    of = lambda end: components.select(F.col("set_id").alias(end), F.col("component").alias(f"of_{end}"))
+    between = stored(links.join(of("u"), "u").join(of("v"), "v").filter("of_u != of_v")
+                          .select(F.col("of_u").alias("u"), F.col("of_v").alias("v")).distinct(), "component-links")
+    if between.isEmpty():
+        return components
+    ends = between.select(F.explode(F.array("u", "v")).alias("end")).distinct()
+    joined = stored(connected_components(ends, between, "end").select(F.col("end").alias("component"), F.col("component").alias("joined")), "joined-components")
+    return stored(components.join(joined, "component", "left").select("set_id", F.coalesce("joined", "component").alias("component")), "components")
 
 
 def _open_members(crowds: DataFrame, components: DataFrame) -> DataFrame:
@@ -221,7 +236,7 @@ def _open_members(crowds: DataFrame, components: DataFrame) -> DataFrame:
                              .filter("parts > 1").select("signature", F.col("most.component").alias("largest"),
                                                          F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
                                                          F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("asking_blocks")))
-    return cut_lineage(members.join(still_open, "signature"))
+    return stored(members.join(still_open, "signature"), "open-crowds")
 
 
 def _linked_pairs(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -247,6 +262,39 @@ def _links_in_crowds(members: DataFrame, bodies: DataFrame) -> DataFrame:
     return dealt.join(bodies, "set_id").groupBy(*key).applyInArrow(compare, "u long, v long").distinct()
 
 
+def _homes(crowds: DataFrame) -> DataFrame:
+    """(set_id, home): the most frequent signature of each set."""
+    sizes = cut_lineage(crowds.groupBy("signature").agg(F.count(F.lit(1)).alias("n")))
+    return crowds.join(sizes, "signature").groupBy("set_id").agg(F.max(F.struct("n", "signature")).alias("most")).select("set_id", F.col("most.signature").alias("home"))
+
+
+def _meetings(crowds: DataFrame, homes: DataFrame) -> DataFrame:
+    """(signature, set_id): sets of two homes that share any signature, under one number for each two homes."""
+    members = cut_lineage(crowds.join(homes, "set_id"))
+    met = cut_lineage(members.select("signature", "home").distinct())
+    others = cut_lineage(met.join(met.withColumnRenamed("home", "other"), "signature").filter("home != other"))
+    return cut_lineage(members.join(others, ["signature", "home"])
+                       .select(F.xxhash64(F.least("home", "other"), F.greatest("home", "other")).alias("signature"), "set_id").distinct())
+
+
+def _join_crowds(crowds: DataFrame, bodies: DataFrame, components: DataFrame, leaders: int) -> DataFrame:
+    """``components`` after comparing all sets of a crowd (signature, set_id) that are in different components."""
+    for turn in range(leaders + 1):
+        members = _open_members(crowds, components)
+        if members.isEmpty():
+            break
+        if turn == leaders:
+            more = cut_lineage(_links_in_crowds(members, bodies))
+        else:
+            # One set of each crowd is compared with all others there, and is then done with it.
+            first = cut_lineage(members.filter("component != largest").groupBy("signature").agg(F.min(F.struct("set_id", "component")).alias("first")))
+            asked = members.join(first, "signature").filter("component != first.component").select(F.col("first.set_id").alias("u"), F.col("set_id").alias("v"))
+            more = _linked_pairs(asked.distinct(), bodies)
+            crowds = cut_lineage(members.select("signature", "set_id").join(first.select("signature", "first.set_id"), ["signature", "set_id"], "left_anti"))
+        components = _merge(components, more)
+    return components
+
+
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", few: int = FEW,
                  bucket_signatures: int = BUCKET_SIGNATURES, leaders: int = LEADERS) -> DataFrame:
     """(text_key, n_shingles, component_id) of every distinct text (``text_key`` is its MD5 digest).
@@ -274,25 +322,14 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     pairs = cut_lineage(few_share.select("u", "v"))
     needed = cut_lineage(pairs.select(F.explode(F.array("u", "v")).alias("set_id")).union(crowds.select("set_id")).distinct()
                          .join(sets.select("set_id", "text_key"), "set_id"))
-    bodies = stored(keyed.select("text_key", "body").join(needed, "text_key").groupBy("set_id").agg(F.any_value("body").alias("body")),
+    bodies = stored(keyed.select("text_key", "body").join(broadcast_if_small(needed, BROADCAST_TEXTS), "text_key").groupBy("set_id").agg(F.any_value("body").alias("body")),
                     "compared-texts")
-    known, links = needed.select("set_id"), _linked_pairs(pairs, bodies)
-    components = _join_components(known, links)
-    for turn in range(leaders + 1):
-        members = _open_members(crowds, components)
-        if members.isEmpty():
-            break
-        if turn == leaders:
-            more = cut_lineage(_links_in_crowds(members, bodies))
-        else:
-            # One set of each signature is compared with all others there, and is then done with it.
-            first = cut_lineage(members.filter("component != largest").groupBy("signature").agg(F.min(F.struct("set_id", "component")).alias("first")))
-            asked = members.join(first, "signature").filter("component != first.component").select(F.col("first.set_id").alias("u"), F.col("set_id").alias("v"))
-            more = _linked_pairs(asked.distinct(), bodies)
-            crowds = cut_lineage(members.select("signature", "set_id").join(first.select("signature", "first.set_id"), ["signature", "set_id"], "left_anti"))
-        if not more.isEmpty():
-            links = links.union(more)
-            components = _join_components(known, links)
+    components = _merge(needed.select("set_id", F.col("set_id").alias("component")), _linked_pairs(pairs, bodies))
+    crowds = _open_members(crowds, components).select("signature", "set_id")
+    homes = cut_lineage(_homes(crowds))
+    components = _join_crowds(homes.select(F.col("home").alias("signature"), "set_id"), bodies, components, leaders)
+    crowds = _open_members(crowds, components).select("signature", "set_id")
+    components = _join_crowds(_meetings(crowds, homes), bodies, components, 0)
     labelled = cut_lineage(sets.join(components, "set_id", "left").select("text_key", "id", "n", F.coalesce("component", "set_id").alias("component")))
     least = cut_lineage(labelled.groupBy("component").agg(F.min("id").alias("component_id")))
     return labelled.join(least, "component").select("text_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).alias("component_id"))
