@@ -133,7 +133,9 @@ def compare_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = new_work_path(spark, "neighbours")
-    texts.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(walk, _COLUMNS).write.parquet(path)
+    # Spark samples what rows are dealt by, so that is never a whole text.
+    dealt_by = [F.col("id").desc_nulls_last(), F.substring("text", 1, 16)]
+    texts.repartitionByRange(ranges, *dealt_by).sortWithinPartitions(*order).mapInArrow(walk, _COLUMNS).write.parquet(path)
     stored = spark.read.schema(_COLUMNS).parquet(path)
     # One head and one tail for each range.
     parts = stored.filter("part is not null").groupBy("part").agg(
