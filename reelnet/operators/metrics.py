@@ -6,11 +6,20 @@ ids.  Isolated nodes take part wherever a measure is defined per node.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelnet.operators.graph import both_directions
-from reelnet.session import cut_lineage
+from reelnet.session import broadcast_if_small, cut_lineage
+
+#: Links of a network in which one task counts the triangles; larger networks are dealt among several.
+CELL_LINKS = 1 << 21
+#: Pairs of links that are looked up at a time.
+WEDGES_AT_A_TIME = 1 << 21
+#: Largest number of networks whose sizes are broadcast.
+NETWORK_BROADCAST_ROWS = 100_000
 
 
 def degrees(nodes: DataFrame, links: DataFrame, key: str = "node_id") -> DataFrame:
@@ -51,43 +60,92 @@ def degree_distribution(deg: DataFrame) -> DataFrame:
 
 
 def triangles(nodes: DataFrame, links: DataFrame, key: str = "node_id") -> DataFrame:
-    """(node_id, triangles, coefficient) with coefficient = 2t / (d (d - 1)), 0 when d < 2.
+    """(node_id, triangles, coefficient, degree) with coefficient = 2t / (d (d - 1)), 0 when d < 2.
 
-    Each link is oriented from the end with the smaller (degree, id) to the larger one.
-    Wedges are formed only at their lowest end, whose out-degree is at most sqrt(2m), so
-    no high-degree node ever has to pair up its whole neighbourhood, and each triangle is
-    found exactly once.  Degrees are stored before the joins, so that Spark can split the links
-    of a hub.
+    Only links are exchanged, never the far more numerous pairs of links that meet in a node; see
+    ``triangle_corners``.
     """
-    deg = cut_lineage(degrees(nodes, links, key))
-    rank_u = deg.select(F.col(key).alias("u"), F.struct("degree", key).alias("ru"))
-    rank_v = deg.select(F.col(key).alias("v"), F.struct("degree", key).alias("rv"))
-    ranked = links.join(rank_u, "u").join(rank_v, "v")
-    lo_first = F.col("ru") < F.col("rv")
-    oriented = ranked.select(
-        F.when(lo_first, F.col("u")).otherwise(F.col("v")).alias("a"),
-        F.when(lo_first, F.col("v")).otherwise(F.col("u")).alias("b"),
-        F.when(lo_first, F.col("rv")).otherwise(F.col("ru")).alias("rb"))
-    o1 = oriented.select("a", F.col("b").alias("x"), F.col("rb").alias("rx"))
-    o2 = oriented.select("a", F.col("b").alias("y"), F.col("rb").alias("ry"))
-    wedges = o1.join(o2, "a").filter(F.col("rx") < F.col("ry")).select("a", "x", "y")
-    closing = oriented.select(F.col("a").alias("x"), F.col("b").alias("y"))
-    tri = wedges.join(closing, ["x", "y"])
-    per_node = (tri.select(F.explode(F.array("a", "x", "y")).alias(key))
-                .groupBy(key).agg(F.count(F.lit(1)).alias("triangles")))
+    per_node = triangle_corners(links).groupBy(F.col("node").alias(key)).agg(F.sum("triangles").alias("triangles"))
     d = F.col("degree")
-    return (deg.join(per_node, key, "left")
+    return (degrees(nodes, links, key).join(per_node, key, "left")
             .select(key, F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"),
                     F.when(d < 2, F.lit(0.0))
                     .otherwise(2.0 * F.coalesce("triangles", F.lit(0)) / (d * (d - 1)))
                     .alias("coefficient"), "degree"))
 
 
+def triangle_corners(links: DataFrame, within: str | None = None, cell_links: int = CELL_LINKS) -> DataFrame:
+    """(within, node, triangles): triangles around each node, in parts that are still to be summed.
+
+    ``links`` holds each link (u, v) once; with ``within``, every value of that column is a network of its own.
+    A network of more than ``cell_links`` links is dealt into cells (Suri and Vassilvitskii, 2011): nodes get one
+    of c colours by hash, and a cell of three colours holds the links between them.  So each link is sent to c
+    cells, and a cell holds about 6 / c^2 of the links.
+    """
+    group = F.lit(0).alias("network") if within is None else F.col(within).alias("network")
+    links = links.select(group, "u", "v")
+    sizes = cut_lineage(links.groupBy("network").agg(F.count(F.lit(1)).alias("n")))
+    colours = F.when(F.col("n") <= cell_links, 1).otherwise(F.ceil(F.sqrt(6 * F.col("n") / cell_links))).cast("int")
+    sizes = broadcast_if_small(sizes.select("network", colours.alias("colours")), NETWORK_BROADCAST_ROWS)
+    colour = lambda node: F.pmod(F.xxhash64(node), F.col("colours")).cast("int")
+    low, high = F.least("cu", "cv", "third"), F.greatest("cu", "cv", "third")
+    # A triangle of one colour also lies in the cells that hold this colour twice; it is counted in its own cell only.
+    elsewhere = (F.col("cu") == F.col("cv")) & (F.col("cu") != F.col("third"))
+    cells = (links.join(sizes, "network").withColumns({"cu": colour("u"), "cv": colour("v")})
+             .withColumn("third", F.explode(F.sequence(F.lit(0), F.col("colours") - 1)))
+             .select("network", F.concat_ws("-", low, F.col("cu") + F.col("cv") + F.col("third") - low - high, high).alias("cell"),
+                     "u", "v", elsewhere.alias("elsewhere")))
+    kind = links.schema["u"].dataType.simpleString()
+
+    def count(cell: pa.Table) -> pa.Table:
+        node, n = cell_triangles(cell["u"], cell["v"], cell["elsewhere"].to_numpy())
+        return pa.table({"network": pa.repeat(cell["network"][0], len(node)), "node": node, "triangles": n})
+
+    # Cells are few bytes but much work, so they are not gathered in as few tasks as their size would suggest.
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = cells.repartition(tasks, "network", "cell").groupBy("network", "cell").applyInArrow(
+        count, f"network {links.schema['network'].dataType.simpleString()}, node {kind}, triangles long")
+    return found.drop("network") if within is None else found.withColumnRenamed("network", within)
+
+
+def cell_triangles(u: pa.ChunkedArray, v: pa.ChunkedArray, elsewhere: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Nodes of the links (u, v) and the triangles around each, without those of links marked ``elsewhere`` only.
+
+    Links lead from the end with fewer links to the other one.  Two links from one node then close a triangle if
+    their far ends are linked; no node has more than sqrt(2m) links that lead away.
+    """
+    codes = pa.concat_arrays([*u.chunks, *v.chunks]).dictionary_encode("encode")
+    names, ends, m = codes.dictionary, codes.indices.to_numpy(), len(u)
+    n = len(names)
+    order = np.argsort(np.bincount(ends, minlength=n), kind="stable")
+    rank = np.empty(n, np.int64)
+    rank[order] = np.arange(n)
+    a, b = rank[ends[:m]], rank[ends[m:]]
+    link = np.minimum(a, b) * n + np.maximum(a, b)
+    place = np.argsort(link)
+    link, elsewhere = link[place], elsewhere[place]
+    low, high = link // n, link % n
+    later = np.searchsorted(low, low, "right") - np.arange(m) - 1  # links from the same node that follow in order
+    total, first = np.concatenate([[0], np.cumsum(later)]), 0
+    around = np.zeros(n, np.int64)
+    while first < m:
+        last = max(first + 1, int(np.searchsorted(total, total[first] + WEDGES_AT_A_TIME, "right")) - 1)
+        at = np.repeat(np.arange(first, last), later[first:last])
+        other = at + 1 + np.arange(len(at)) - (total[at] - total[first])
+        x, y = high[at], high[other]
+        wanted = x * n + y
+        closed = link[np.searchsorted(link, wanted).clip(max=m - 1)] == wanted
+        closed &= ~(elsewhere[at] & elsewhere[other])
+        for corner in (low[at[closed]], x[closed], y[closed]):
+            around += np.bincount(corner, minlength=n)
+        first = last
+    found = np.flatnonzero(around)
+    return names.take(pa.array(order[found])), around[found]
+
+
 def triangle_count(links: DataFrame) -> DataFrame:
     """One row: n_triangles, the number of sets of three mutually linked nodes."""
-    ends = links.select(F.explode(F.array("u", "v")).alias("node_id")).distinct()
-    per = triangles(ends, links)
-    return per.agg((F.coalesce(F.sum("triangles"), F.lit(0)) / 3).cast("long").alias("n_triangles"))
+    return triangle_corners(links).agg((F.coalesce(F.sum("triangles"), F.lit(0)) / 3).cast("long").alias("n_triangles"))
 
 
 def pearson_parts(df: DataFrame, x: str, y: str) -> list:

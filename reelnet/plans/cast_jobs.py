@@ -152,21 +152,26 @@ def community_genre_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_network_metrics(spark: SparkSession, root: str) -> DataFrame:
     """(year, n_people, n_links, largest_component, n_triangles): the cast network of each
-    release year, computed for all years at once with the pair (year, person) as node id."""
+    release year, computed for all years at once with one node for each year and person."""
     credits = read_table(spark, root, "cast_credits").select("film_id", "person_id")
     films = read_table(spark, root, "films").filter(F.col("year").isNotNull()).select("film_id", "year")
     yc = credits.join(films, "film_id").select(
         "film_id", "year", F.struct("year", "person_id").alias("yp"))
-    nodes = yc.select(F.col("yp").alias("node_id")).distinct()
+    # People get a short number, which takes a third of the space of the pair in the rounds of the components.
+    people = write_beside(yc.select("yp").distinct().withColumn("node_id", F.monotonically_increasing_id()), None, "people-by-year")
     pairs = cooccurrence_network(yc, "film_id", "yp")
-    links = pairs.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    comp = it.connected_components(nodes, links)
-    largest = (comp.groupBy(F.col("node_id.year").alias("year"))
+    links = write_beside(pairs.select(F.col("src.year").alias("year"), F.col("src.person_id").alias("u"),
+                                      F.col("dst.person_id").alias("v")), None, "links-by-year")
+    # A cast is linked throughout, so the links of one member to the others give the same components.
+    cast = yc.join(people, "yp").select("film_id", F.col("node_id").alias("v"))
+    stars = (cast.join(cast.groupBy("film_id").agg(F.min("v").alias("u")), "film_id").filter(F.col("u") != F.col("v"))
+             .select("u", "v"))
+    comp = it.connected_components(people, stars)
+    largest = (people.join(comp, "node_id").groupBy(F.col("yp.year").alias("year"))
                .agg(F.max("size").alias("largest_component")))
-    n_people = nodes.groupBy(F.col("node_id.year").alias("year")).agg(F.count(F.lit(1)).alias("n_people"))
-    n_links = links.groupBy(F.col("u.year").alias("year")).agg(F.count(F.lit(1)).alias("n_links"))
-    tri = me.triangles(nodes, links)
-    n_tri = (tri.groupBy(F.col("node_id.year").alias("year"))
+    n_people = people.groupBy(F.col("yp.year").alias("year")).agg(F.count(F.lit(1)).alias("n_people"))
+    n_links = links.groupBy("year").agg(F.count(F.lit(1)).alias("n_links"))
+    n_tri = (me.triangle_corners(links, "year").groupBy("year")
              .agg((F.sum("triangles") / 3).cast("long").alias("n_triangles")))
     return (n_people.join(n_links, "year", "left").join(largest, "year", "left").join(n_tri, "year", "left")
             .select("year", "n_people", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

@@ -2,6 +2,7 @@
 values and brute-force versions."""
 
 from collections import deque
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -210,3 +211,20 @@ def test_load_graph_quarantines_unknown_ends(spark, g):
     dup = nodes.unionByName(nodes.limit(1))
     with pytest.raises(ValueError):
         gr.load_graph(dup, edges)
+
+
+def test_triangles_are_counted_once_in_however_many_cells(spark):
+    # Two networks of 40 nodes on the same ids: one of casts that overlap, one of every third pair.
+    pairs = [(a, b) for a in range(40) for b in range(a + 1, 40)]
+    networks = {2001: {p for p in pairs if p[0] // 8 == p[1] // 8 or (p[0] % 5 == p[1] % 5)}, 2002: set(pairs[::3])}
+    rows = [(year, a, b) for year, links in networks.items() for a, b in links]
+    want = {}
+    for year, links in networks.items():
+        for a, b, c in combinations(range(40), 3):
+            if {(a, b), (a, c), (b, c)} <= links:
+                for node in (a, b, c):
+                    want[year, node] = want.get((year, node), 0) + 1
+    table = spark.createDataFrame(rows, "year int, u long, v long")
+    for cell_links in (1000, 150, 20):
+        found = me.triangle_corners(table, "year", cell_links).groupBy("year", "node").agg(F.sum("triangles").alias("n")).collect()
+        assert {(r.year, r.node): r.n for r in found} == want
