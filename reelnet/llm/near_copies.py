@@ -99,25 +99,50 @@ class Sampler:
         return text[starts], out
 
 
+def _document_counts(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a batch of texts, sorted, and in how many of the texts each occurs."""
+    data, offsets = utf8(batch.column(0))
+    found = [distinct_shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], size)[0] & _LOW
+             for i, j in pieces(offsets)]
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+
+
 def common_shingles(docs: DataFrame, text_col: str = "text", size: int = SHINGLE, rare: float = RARE) -> Broadcast:
-    """Weights of the shingles that stand in at least the share ``rare`` of all documents.
+    """Weights of the shingles that stand in at least two documents and in the share ``rare`` of all.
 
-    Every batch counts all its shingles and passes on those that reach this share in it (and occur
-    twice), so a count is at most that share too low.  There are at most 1 / rare times as many such
-    shingles as a document has on average, whatever the number of documents.
+    A shingle of that share reaches it in at least one partition.  So each partition names those that may reach it
+    there, and these are then counted in all documents: weights don't depend on how the documents are dealt.
     """
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Lossy counting (Manku and Motwani, 2002): ``missed`` is how often a shingle can have occurred while it was not kept.
+        known, n, missed, seen = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0), 0
+        for batch in batches:
+            shingle, more = _document_counts(batch, size)
+            old = np.isin(shingle, known, assume_unique=True)
+            n[np.searchsorted(known, shingle[old])] += more[old]
+            known, n = np.concatenate([known, shingle[~old]]), np.concatenate([n, more[~old]])
+            missed = np.concatenate([missed, np.full(len(known) - len(missed), rare * seen)])
+            seen += len(batch)
+            kept = np.flatnonzero(n + missed >= rare * seen * (1 - 1e-9))
+            kept = kept[np.argsort(known[kept])]
+            known, n, missed = known[kept], n[kept], missed[kept]
+        yield pa.record_batch([pa.array(known.astype(np.int64))], ["shingle"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(proposed.value), np.int64)
         for batch in batches:
-            data, offsets = utf8(batch.column(0))
-            found = [distinct_shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], size)[0] & _LOW
-                     for i, j in pieces(offsets)]
-            shingle, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            often = n >= max(2, rare * len(batch))
-            yield pa.record_batch([pa.array(shingle[often].astype(np.int64)), pa.array(n[often])], ["shingle", "n"])
+            shingle, more = _document_counts(batch, size)
+            asked = np.isin(shingle, proposed.value, assume_unique=True)
+            n[np.searchsorted(proposed.value, shingle[asked])] += more[asked]
+        yield pa.record_batch([pa.array(proposed.value[n > 0].astype(np.int64)), pa.array(n[n > 0])], ["shingle", "n"])
 
     total = docs.count()
-    frequent = (docs.select(text_col).mapInArrow(count, "shingle long, n long").groupBy("shingle")
-                .agg(F.sum("n").alias("n")).filter(F.col("n") >= rare * total).toPandas().sort_values("shingle"))
+    # In a partition of few documents every shingle reaches the share.
+    texts = docs.select(text_col).coalesce(max(1, int(total * rare / 10)))
+    named = texts.mapInArrow(propose, "shingle long").distinct().toPandas()["shingle"].to_numpy(np.uint64)
+    proposed = docs.sparkSession.sparkContext.broadcast(np.sort(named))
+    frequent = (texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+                .filter(F.col("n") >= max(2, rare * total)).toPandas().sort_values("shingle"))
     share = np.log(total / frequent["n"].to_numpy(np.float64)) / np.log(1 / rare)
     weights = ShingleWeights(frequent["shingle"].to_numpy(np.uint64),
                              (COMMON_WEIGHT + (1 - COMMON_WEIGHT) * share).astype(np.float32), size)
