@@ -228,3 +228,17 @@ def test_triangles_are_counted_once_in_however_many_cells(spark):
     for cell_links in (1000, 150, 20):
         found = me.triangle_corners(table, "year", cell_links).groupBy("year", "node").agg(F.sum("triangles").alias("n")).collect()
         assert {(r.year, r.node): r.n for r in found} == want
+
+
+def test_neighbourhoods_of_a_hub_are_spread_over_tasks(spark):
+    # Node 0 is linked with 1 to 400; seeds are 1 to 40, which reach each other only through it.
+    edges = spark.range(1, 401).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    seeds = spark.range(1, 41).withColumnRenamed("id", "seed")
+    adj = gr.adjacency(edges)
+    two = gr.two_hop_neighbors(adj, seeds)
+    assert {tuple(r) for r in two.collect()} == {(s, n) for s in range(1, 41) for n in range(1, 401)}
+    tiers = gr.neighborhood_tiers(adj, seeds).collect()
+    assert {(r.seed, r.node_id): r.hop for r in tiers} == {(s, n): 0 if s == n else 1 if n == 0 else 2 for s in range(1, 41) for n in range(401)}
+    assert len(tiers) == 40 * 401
+    _, lists = gr._reached(adj, seeds)
+    assert lists.filter("seed = 1").select("slot").distinct().count() == gr.SLOTS
