@@ -84,14 +84,17 @@ def triangle_corners(links: DataFrame, within: str | None = None, cell_links: in
     """
     group = F.lit(0).alias("network") if within is None else F.col(within).alias("network")
     links = links.select(group, "u", "v")
-    sizes = cut_lineage(links.groupBy("network").agg(F.count(F.lit(1)).alias("n")))
     colours = F.when(F.col("n") <= cell_links, 1).otherwise(F.ceil(F.sqrt(6 * F.col("n") / cell_links))).cast("int")
-    sizes = broadcast_if_small(sizes.select("network", colours.alias("colours")), NETWORK_BROADCAST_ROWS)
+    if within is None:
+        sized = links.withColumn("n", F.lit(links.count())).withColumn("colours", colours)
+    else:
+        sizes = cut_lineage(links.groupBy("network").agg(F.count(F.lit(1)).alias("n")).withColumn("colours", colours))
+        sized = links.join(broadcast_if_small(sizes, NETWORK_BROADCAST_ROWS), "network")
     colour = lambda node: F.pmod(F.xxhash64(node), F.col("colours")).cast("int")
     low, high = F.least("cu", "cv", "third"), F.greatest("cu", "cv", "third")
     # A triangle of one colour also lies in the cells that hold this colour twice; it is counted in its own cell only.
     elsewhere = (F.col("cu") == F.col("cv")) & (F.col("cu") != F.col("third"))
-    cells = (links.join(sizes, "network").withColumns({"cu": colour("u"), "cv": colour("v")})
+    cells = (sized.withColumns({"cu": colour("u"), "cv": colour("v")})
              .withColumn("third", F.explode(F.sequence(F.lit(0), F.col("colours") - 1)))
              .select("network", F.concat_ws("-", low, F.col("cu") + F.col("cv") + F.col("third") - low - high, high).alias("cell"),
                      "u", "v", elsewhere.alias("elsewhere")))

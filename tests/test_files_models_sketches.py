@@ -158,7 +158,7 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, data_dir):
 
 
 def test_text_is_cleaned_and_tokenized_once_per_row(spark, data_dir):
-    # The last step of the cleaning chain decodes '&amp;'; the tokenizer extracts \p{L}+.
+    # The last step of the cleaning chain decodes '&amp;'; the tokenizer splits at \P{L}+.
     # Each must occur once in the plan: a filter on the status or an inferred emptiness
     # test pushed below the projection would copy the whole expression.
     root = f"{data_dir}/sf0.01"
@@ -168,7 +168,7 @@ def test_text_is_cleaned_and_tokenized_once_per_row(spark, data_dir):
         plan = _plan(job(spark, root))
         assert plan.count("&amp;") <= 1, job.__name__
     plan = _plan(text_jobs.term_counts(spark, root))
-    assert plan.count(r"\p{L}+") == 1
+    assert plan.count(r"\P{L}+") == 1
 
 
 def test_near_copies_survive_a_third_text_that_resembles_one_of_them(spark):
