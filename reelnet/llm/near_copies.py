@@ -14,12 +14,11 @@ band are compared, or known to be in one group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +30,10 @@ from reelnet.session import cut_lineage, read_table
 SHINGLE, SIMILARITY = 5, 0.8
 #: A pair of similarity 0.8 shares no band with a probability of (1 - 0.8 ** 3) ** 10 = 0.08 %.
 BANDS, BAND_ROWS = 10, 3
-#: Shingles in a smaller share of the documents all weigh 1, one in every document COMMON_WEIGHT.
-RARE, COMMON_WEIGHT = 1 / 200, 0.8
+#: Weight of a shingle that stands in every document; one that stands in a single document weighs 1.
+COMMON_WEIGHT = 0.8
+#: Characters of the documents whose shingles are sent together to be counted, and shingles counted together.
+CHUNK_CHARS, BUCKET_SHINGLES = 1 << 22, 2_000_000
 #: Characters of the texts that are compared with each other at a time.
 BLOCK_CHARS = 1 << 18
 
@@ -48,20 +49,14 @@ def _gamma_quantiles(bits: int) -> np.ndarray:
     return np.interp((np.arange(1 << bits) + 0.5) / (1 << bits), chance, x).astype(np.float32)
 
 
-class ShingleWeights:
-    """Weighted shingle sets; ``common`` are the sorted hashes of frequent shingles, with weights."""
+def weighted_sets(texts: pa.Array | pa.ChunkedArray, rarity: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, shingle hash and weight of every distinct shingle, sorted by text and hash.
 
-    def __init__(self, common: np.ndarray, weights: np.ndarray, size: int):
-        self.common, self.weights, self.size = common, weights, size
-
-    def sets(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, shingle hash and weight of every distinct shingle, sorted by text and hash."""
-        key, count = distinct_shingles(data, offsets, self.size)
-        shingle, weight = key & _LOW, (1 + np.log(count)).astype(np.float32)
-        if len(self.common):
-            at = np.searchsorted(self.common, shingle).clip(max=len(self.common) - 1)
-            weight *= np.where(self.common[at] == shingle, self.weights[at], np.float32(1))
-        return (key >> np.uint64(_HASH_BITS)).astype(np.int64), shingle, weight
+    ``rarity`` holds the packed inverse document frequencies of each text's shingles; see ``sampled_sets``.
+    """
+    key, count = distinct_shingles(*utf8(texts), SHINGLE)
+    weight = (1 + np.log(count)).astype(np.float32) * np.frombuffer(b"".join(rarity), np.float16)
+    return (key >> np.uint64(_HASH_BITS)).astype(np.int64), key & _LOW, weight
 
 
 def distinct_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,91 +94,112 @@ class Sampler:
         return text[starts], out
 
 
-def _document_counts(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of a batch of texts, sorted, and in how many of the texts each occurs."""
-    data, offsets = utf8(batch.column(0))
-    found = [distinct_shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], size)[0] & _LOW
-             for i, j in pieces(offsets)]
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+@cache
+def _sampler(samples: int) -> Sampler:
+    """One sampler for all chunks of a Python worker: its tables take longer to make than a chunk to sample."""
+    return Sampler(samples)
+
+
+def _chunk_shingles(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, text after text, how often each occurs there, and how many each text has."""
+    found, times, held = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for start in range(0, len(texts), 1000):
+        data, offsets = utf8(texts.slice(start, 1000))
+        for i, j in pieces(offsets):
+            key, count = distinct_shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], SHINGLE)
+            found.append(key & _LOW)
+            times.append(count)
+            held.append(np.bincount((key >> np.uint64(_HASH_BITS)).astype(np.int64), minlength=j - i))
+    return np.concatenate(found), np.concatenate(times), np.concatenate(held)
+
+
+def _counted(shingle: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles, sorted, the sum of ``n`` (or the number) of each, and the place of every given one among them."""
+    order = np.argsort(shingle)
+    ordered = shingle[order]
+    first = np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)]
+    place = np.empty(len(shingle), np.int64)
+    place[order] = np.cumsum(first) - 1
+    return ordered[first], np.bincount(place, n).astype(np.int64), place
 
 
-def common_shingles(docs: DataFrame, text_col: str = "text", size: int = SHINGLE, rare: float = RARE) -> Broadcast:
-    """Weights of the shingles that stand in at least two documents and in the share ``rare`` of all.
+def sampled_sets(docs: DataFrame, row_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``_rarity`` and ``bands`` of each text instead of the text.
 
-    A shingle of that share reaches it in at least one partition.  So each partition names those that may reach it
-    there, and these are then counted in all documents: weights don't depend on how the documents are dealt.
+    ``_rarity`` is the inverse document frequency of each distinct shingle, in order of their hashes.  It falls with the logarithm of the number of documents that hold the shingle, from 1 to ``COMMON_WEIGHT``, and is
+    packed as half-precision numbers.  Documents are dealt into chunks.  Each chunk sends every shingle once, to the
+    task that counts its range of hashes, and gets the frequencies back in the same order.
     """
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Lossy counting (Manku and Motwani, 2002): ``missed`` is how often a shingle can have occurred while it was not kept.
-        known, n, missed, seen = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0), 0
-        for batch in batches:
-            shingle, more = _document_counts(batch, size)
-            old = np.isin(shingle, known, assume_unique=True)
-            n[np.searchsorted(known, shingle[old])] += more[old]
-            known, n = np.concatenate([known, shingle[~old]]), np.concatenate([n, more[~old]])
-            missed = np.concatenate([missed, np.full(len(known) - len(missed), rare * seen)])
-            seen += len(batch)
-            kept = np.flatnonzero(n + missed >= rare * seen * (1 - 1e-9))
-            kept = kept[np.argsort(known[kept])]
-            known, n, missed = known[kept], n[kept], missed[kept]
-        yield pa.record_batch([pa.array(known.astype(np.int64))], ["shingle"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(len(proposed.value), np.int64)
-        for batch in batches:
-            shingle, more = _document_counts(batch, size)
-            asked = np.isin(shingle, proposed.value, assume_unique=True)
-            n[np.searchsorted(proposed.value, shingle[asked])] += more[asked]
-        yield pa.record_batch([pa.array(proposed.value[n > 0].astype(np.int64)), pa.array(n[n > 0])], ["shingle", "n"])
-
-    total = docs.count()
-    # In a partition of few documents every shingle reaches the share.
-    texts = docs.select(text_col).coalesce(max(1, int(total * rare / 10)))
-    named = texts.mapInArrow(propose, "shingle long").distinct().toPandas()["shingle"].to_numpy(np.uint64)
-    proposed = docs.sparkSession.sparkContext.broadcast(np.sort(named))
-    frequent = (texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-                .filter(F.col("n") >= max(2, rare * total)).toPandas().sort_values("shingle"))
-    share = np.log(total / frequent["n"].to_numpy(np.float64)) / np.log(1 / rare)
-    weights = ShingleWeights(frequent["shingle"].to_numpy(np.uint64),
-                             (COMMON_WEIGHT + (1 - COMMON_WEIGHT) * share).astype(np.float32), size)
-    return docs.sparkSession.sparkContext.broadcast(weights)
-
-
-def band_hashes(text: Column, weights: Broadcast, bands: int = BANDS, rows: int = BAND_ROWS) -> Column:
-    """One hash for each band of ``rows`` samples; none for a text without words."""
-    @F.pandas_udf("array<long>")
-    def sample(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        sampler = Sampler(bands * rows)
-        for texts in batches:
-            data, offsets = utf8(pa.array(texts, pa.large_string()))
-            out = [[]] * len(texts)
-            for i, j in pieces(offsets, 1 << 17):
-                sets = weights.value.sets(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
-                if not len(sets[0]):
-                    continue
-                who, drawn = sampler.draw(*sets)
-                band = np.zeros((len(who), bands), np.uint64)
-                for r in range(rows):
-                    band = mix(band + drawn[:, r::rows], r + 1)
-                for t, hashes in zip(who.tolist(), band.astype(np.int64)):
-                    out[i + t] = hashes
-            yield pd.Series(out)
-
-    return sample(text)
-
-
-def weighted_jaccard(first: Column, second: Column, weights: Broadcast) -> Column:
+    total, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length(text_col)), F.lit(0))).first()
+    chunks, buckets = max(chars // CHUNK_CHARS, total // 10_000) + 1, chars // 6 // BUCKET_SHINGLES + 1
+    dealt = docs.withColumn("_chunk", F.pmod(F.xxhash64(row_col), F.lit(chunks)))
+    edges = np.array([-(-(b << _HASH_BITS) // buckets) for b in range(buckets + 1)], np.uint64)
+
+    def send(table: pa.Table) -> pa.Table:
+        shingle, n, _ = _counted(_chunk_shingles(table.column(text_col))[0])
+        cuts = np.searchsorted(shingle, edges)
+        held = np.flatnonzero(np.diff(cuts))
+        # Byte by byte: the high bytes of sorted hashes are much alike and compress well.
+        packed = [shingle[cuts[b]:cuts[b + 1]].view(np.uint8).reshape(-1, 8)[:, :_HASH_BITS // 8].T.tobytes() for b in held]
+        return pa.table({"_chunk": pa.array(np.full(len(held), table.column("_chunk")[0].as_py())), "bucket": pa.array(held),
+                         "shingles": pa.array(packed, pa.binary()),
+                         "n": pa.array([n[cuts[b]:cuts[b + 1]].astype(np.uint32).tobytes() for b in held], pa.binary())})
+
+    def count(table: pa.Table) -> pa.Table:
+        parts = []
+        for packed in table.column("shingles").to_pylist():
+            planes = np.frombuffer(packed, np.uint8).reshape(_HASH_BITS // 8, -1)
+            part = np.zeros((planes.shape[1], 8), np.uint8)
+            part[:, :_HASH_BITS // 8] = planes.T
+            parts.append(part.view(np.uint64).ravel())
+        _, n, place = _counted(np.concatenate(parts), np.frombuffer(b"".join(table.column("n").to_pylist()), np.uint32))
+        rarity = (1 - (1 - COMMON_WEIGHT) * np.log(n) / np.log(max(total, 2))).astype(np.float16)[place]
+        ends = np.cumsum([len(p) for p in parts])
+        return pa.table({"_chunk": table.column("_chunk"), "bucket": table.column("bucket"),
+                         "rarity": pa.array([r.tobytes() for r in np.split(rarity, ends[:-1])], pa.binary())})
+
+    def receive(rows: pa.Table, counted: pa.Table) -> pa.Table:
+        shingle, times, held = _chunk_shingles(rows.column(text_col))
+        rarity = np.frombuffer(b"".join(counted.sort_by("bucket").column("rarity").to_pylist()), np.float16)[_counted(shingle)[2]]
+        ends = np.cumsum(held)
+        own = [rarity[end - n:end].tobytes() for n, end in zip(held.tolist(), ends.tolist())]
+        bands = band_hashes(shingle, (1 + np.log(times)).astype(np.float32) * rarity, held)
+        return (rows.drop_columns(["_chunk", text_col]).append_column("_rarity", pa.array(own, pa.binary()))
+                .append_column("bands", pa.array(bands, pa.list_(pa.int64()))))
+
+    counted = (dealt.select("_chunk", text_col).groupBy("_chunk").applyInArrow(send, "_chunk long, bucket long, shingles binary, n binary")
+               .groupBy("bucket").applyInArrow(count, "_chunk long, bucket long, rarity binary"))
+    schema = docs.drop(text_col).withColumns({"_rarity": F.lit(None).cast("binary"), "bands": F.lit(None).cast("array<long>")}).schema
+    return dealt.groupBy("_chunk").cogroup(counted.groupBy("_chunk")).applyInArrow(receive, schema)
+
+
+def band_hashes(shingle: np.ndarray, weight: np.ndarray, held: np.ndarray, bands: int = BANDS, rows: int = BAND_ROWS) -> list:
+    """One hash for each band of ``rows`` samples; none for a text without words.  ``held`` is the number of shingles by text."""
+    bounds, text, out = np.concatenate([[0], np.cumsum(held)]), np.repeat(np.arange(len(held)), held), [[]] * len(held)
+    for i, j in pieces(bounds, 1 << 14):
+        part = slice(bounds[i], bounds[j])
+        if bounds[i] == bounds[j]:
+            continue
+        who, drawn = _sampler(bands * rows).draw(text[part], shingle[part], weight[part])
+        band = np.zeros((len(who), bands), np.uint64)
+        for r in range(rows):
+            band = mix(band + drawn[:, r::rows], r + 1)
+        for t, hashes in zip(who.tolist(), band.astype(np.int64)):
+            out[t] = hashes
+    return out
+
+
+def weighted_jaccard(first: Column, first_rarity: Column, second: Column, second_rarity: Column) -> Column:
     """Exact weighted Jaccard similarity of the shingles of two texts."""
-    def sets(texts: pd.Series, known: ShingleWeights) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = utf8(pa.array(texts, pa.large_string()))
-        text, shingle, weight = known.sets(data, offsets)
+    def sets(texts: pd.Series, rarity: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        text, shingle, weight = weighted_sets(pa.array(texts, pa.large_string()), rarity.tolist())
         return text.astype(np.uint64) << np.uint64(_HASH_BITS) | shingle, weight
 
     @F.pandas_udf("double")
-    def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+    def similarity(a: pd.Series, rare_a: pd.Series, b: pd.Series, rare_b: pd.Series) -> pd.Series:
         out, rows = [np.zeros(0)], 500
         for i in range(0, len(a), rows):
-            (ka, wa), (kb, wb) = sets(a[i:i + rows], weights.value), sets(b[i:i + rows], weights.value)
+            (ka, wa), (kb, wb) = sets(a[i:i + rows], rare_a[i:i + rows]), sets(b[i:i + rows], rare_b[i:i + rows])
             n = len(a[i:i + rows])
             total = lambda key, weight: np.bincount((key >> np.uint64(_HASH_BITS)).astype(np.int64), weight, n)
             both, ia, ib = np.intersect1d(ka, kb, assume_unique=True, return_indices=True)
@@ -191,27 +207,26 @@ def weighted_jaccard(first: Column, second: Column, weights: Broadcast) -> Colum
             out.append(shared / np.maximum(total(ka, wa) + total(kb, wb) - shared, 1e-9))
         return pd.Series(np.concatenate(out))
 
-    return similarity(first, second)
+    return similarity(first, first_rarity, second, second_rarity)
 
 
 def text_groups(docs: DataFrame, id_col: str, text_col: str, threshold: float = SIMILARITY) -> DataFrame:
     """(_text_key, component) of every distinct text of ``docs``; component is the smallest key of its near copies."""
     keep_batches_small(docs.sparkSession)
-    weights = common_shingles(docs, text_col)
     keyed = with_keys(docs, id_col, text_col)
-    texts = cut_lineage(
-        keyed.select("_text_key", "_row_key", F.length(text_col).alias("_chars"), band_hashes(F.col(text_col), weights).alias("bands"))
+    texts = stored(
+        sampled_sets(keyed.select("_text_key", "_row_key", F.length(text_col).alias("_chars"), F.col(text_col).alias("_body")), "_row_key", "_body")
         .groupBy("_text_key").agg(F.min("_row_key").alias("_row_key"), F.any_value("_chars").alias("_chars"),
-                                  F.any_value("bands").alias("bands")))
+                                  F.any_value("_rarity").alias("_rarity"), F.any_value("bands").alias("bands")), "weighted-texts")
     entries = cut_lineage(texts.select("_text_key", "_chars", F.posexplode("bands").alias("band", "bucket")))
     pairs = cut_lineage(_leader_pairs(entries))
-    needed = cut_lineage(pairs.select("_text_key").union(pairs.select("leader")).distinct()
-                         .join(texts, "_text_key").select("_row_key"))
+    needed = stored(pairs.select("_text_key").union(pairs.select("leader")).distinct()
+                    .join(texts, "_text_key").select("_row_key", "_rarity"), "compared-rarity")
     bodies = stored(keyed.select("_row_key", "_text_key", F.col(text_col).alias("_body")).join(needed, "_row_key")
-                    .groupBy("_text_key").agg(F.any_value("_body").alias("_body")), "compared-texts")
+                    .groupBy("_text_key").agg(F.any_value("_body").alias("_body"), F.any_value("_rarity").alias("_rarity")), "compared-texts")
     groups = _merge(texts.select("_text_key", F.col("_text_key").alias("component")),
-                    _links_to_leaders(pairs, bodies, weights, threshold))
-    return _merge(groups, _links_between_groups(entries, groups, bodies, weights, threshold))
+                    _links_to_leaders(pairs, bodies, threshold))
+    return _merge(groups, _links_between_groups(entries, groups, bodies, threshold))
 
 
 def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -235,16 +250,15 @@ def _leader_pairs(entries: DataFrame) -> DataFrame:
             .select("_text_key", "leader").distinct())
 
 
-def _links_to_leaders(pairs: DataFrame, bodies: DataFrame, weights: Broadcast, threshold: float) -> DataFrame:
+def _links_to_leaders(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
     """Links (u, v) between texts and leaders that are alike."""
     return (pairs.join(bodies, "_text_key")
-            .join(bodies.select(F.col("_text_key").alias("leader"), F.col("_body").alias("_leader_body")), "leader")
-            .filter(weighted_jaccard(F.col("_body"), F.col("_leader_body"), weights) >= threshold)
+            .join(bodies.select(F.col("_text_key").alias("leader"), F.col("_body").alias("_leader_body"), F.col("_rarity").alias("_leader_rarity")), "leader")
+            .filter(weighted_jaccard(F.col("_body"), F.col("_rarity"), F.col("_leader_body"), F.col("_leader_rarity")) >= threshold)
             .select(F.col("_text_key").alias("u"), F.col("leader").alias("v")))
 
 
-def _links_between_groups(entries: DataFrame, groups: DataFrame, bodies: DataFrame, weights: Broadcast,
-                          threshold: float) -> DataFrame:
+def _links_between_groups(entries: DataFrame, groups: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
     """Links (u, v) between components whose texts share a band but are not in one group yet.
 
     In each such band, the texts outside its largest component are compared with all others.  Both sides
@@ -273,15 +287,14 @@ def _links_between_groups(entries: DataFrame, groups: DataFrame, bodies: DataFra
                .select("_text_key", "component", *key, F.lit(False).alias("asks"))))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return group_links(rows["_body"], rows["component"].to_numpy(), rows["asks"].to_numpy(bool), weights.value, threshold)
+        return group_links(rows["_body"], rows["_rarity"], rows["component"].to_numpy(), rows["asks"].to_numpy(bool), threshold)
 
     return dealt.join(bodies, "_text_key").groupBy(*key).applyInPandas(compare, "u string, v string").distinct()
 
 
-def group_links(texts: pd.Series, component: np.ndarray, asks: np.ndarray, weights: ShingleWeights,
-                threshold: float) -> pd.DataFrame:
+def group_links(texts: pd.Series, rarity: pd.Series, component: np.ndarray, asks: np.ndarray, threshold: float) -> pd.DataFrame:
     """Pairs of components (u, v) with a text that asks in u and one that does not in v, at least ``threshold`` alike."""
-    text, shingle, weight = weights.sets(*utf8(pa.array(texts, pa.large_string())))
+    text, shingle, weight = weighted_sets(pa.array(texts, pa.large_string()), rarity.tolist())
     n, number = len(texts), pd.factorize(component)[0]
     total = np.bincount(text, weight, n)
     asked = ~asks[text]
