@@ -11,6 +11,7 @@ from reelnet.operators import graph as gr
 from reelnet.operators import iterative as it
 from reelnet.operators import metrics as me
 from reelnet.operators import selection as sel
+from reelnet.session import cut_lineage
 
 NODES = [(1, "Ada", "red", "lead", 3.0), (2, "Bo", "red", "lead", 0.0), (3, "Cy", "blue", "crew", 2.0),
          (4, "Di", "blue", "crew", None), (5, "Ed", "green", "", 1.0), (6, "Flo", "green", "guest", 2.0),
@@ -242,3 +243,19 @@ def test_neighbourhoods_of_a_hub_are_spread_over_tasks(spark):
     assert len(tiers) == 40 * 401
     _, lists = gr._reached(adj, seeds)
     assert lists.filter("seed = 1").select("slot").distinct().count() == gr.SLOTS
+
+
+def stored_tables(monkeypatch):
+    """The tables that iterative jobs store from now on, in order."""
+    stored = []
+    monkeypatch.setattr(it, "cut_lineage", lambda df: stored.append(df) or cut_lineage(df))
+    return stored
+
+
+def test_each_search_step_joins_links_only(g, spark, monkeypatch):
+    nodes, edges = g
+    stored = stored_tables(monkeypatch)
+    found = it.shortest_paths(gr.simple_links(nodes, edges), seeds(spark, [1])).collect()
+    assert {r.node_id: (r.hop, r.n_paths) for r in found} == {1: (0, 1), 2: (1, 1), 3: (1, 1), 4: (2, 1), 5: (3, 1), 6: (4, 1)}
+    steps = [df._jdf.queryExecution().optimizedPlan().toString() for df in stored[2:]]
+    assert len(steps) == 5 and all(plan.count("Join ") == 1 for plan in steps)
