@@ -259,3 +259,10 @@ def test_each_search_step_joins_links_only(g, spark, monkeypatch):
     assert {r.node_id: (r.hop, r.n_paths) for r in found} == {1: (0, 1), 2: (1, 1), 3: (1, 1), 4: (2, 1), 5: (3, 1), 6: (4, 1)}
     steps = [df._jdf.queryExecution().optimizedPlan().toString() for df in stored[2:]]
     assert len(steps) == 5 and all(plan.count("Join ") == 1 for plan in steps)
+
+
+def test_pagerank_stores_links_without_weights(g, monkeypatch):
+    nodes, edges = g
+    stored = stored_tables(monkeypatch)
+    assert sum(r["rank"] for r in it.pagerank(nodes, gr.simple_links(nodes, edges), rounds=2).collect()) == pytest.approx(1)
+    assert [df.columns for df in stored if "dst" in df.columns] == [["src", "dst"]]
