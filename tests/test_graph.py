@@ -1,6 +1,7 @@
 """Graph operators on the seven-node graph described in the fixtures, against hand-derived
 values and brute-force versions."""
 
+import random
 from collections import deque
 from itertools import combinations
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from reelnet.operators import graph as gr
 from reelnet.operators import iterative as it
 from reelnet.operators import metrics as me
+from reelnet.operators import path_blocks as pb
 from reelnet.operators import selection as sel
 from reelnet.session import cut_lineage
 
@@ -266,3 +268,29 @@ def test_pagerank_stores_links_without_weights(g, monkeypatch):
     stored = stored_tables(monkeypatch)
     assert sum(r["rank"] for r in it.pagerank(nodes, gr.simple_links(nodes, edges), rounds=2).collect()) == pytest.approx(1)
     assert [df.columns for df in stored if "dst" in df.columns] == [["src", "dst"]]
+
+
+def test_path_centrality_in_blocks_equals_brute_force(spark, monkeypatch):
+    rng = random.Random(8)
+    ids = [3 * i for i in range(40)]
+    links = sorted({tuple(sorted(rng.sample(ids[:36], 2))) for _ in range(60)})
+    adj, dist, sigma = _bfs_all(ids, links)
+    harmonic = {v: sum(1 / d for d in dist[v].values() if d) for v in ids}
+    betweenness = dict.fromkeys(ids, 0.0)
+    for s in ids:
+        for v, d in _dependencies(adj, dist, sigma, s).items():
+            betweenness[v] += d / 2 if v != s else 0
+    nodes, table = spark.createDataFrame([(i,) for i in ids], "node_id long"), spark.createDataFrame(links, "u long, v long")
+    stored = []
+    monkeypatch.setattr(pb, "cut_lineage", lambda df: stored.append(cut_lineage(df)) or stored[-1])
+    # One block, then several blocks and batches whose values are sent a few at a time.
+    for block, batch, sent in ((pb.BLOCK_NODES, pb.BATCH_SEEDS, pb.SENT_AT_A_TIME), (9, 10, 7)):
+        monkeypatch.setattr(pb, "BLOCK_NODES", block)
+        monkeypatch.setattr(pb, "BATCH_SEEDS", batch)
+        monkeypatch.setattr(pb, "SENT_AT_A_TIME", sent)
+        got = it.path_centrality(nodes, table).collect()
+        assert {r.node_id: r.harmonic for r in got} == pytest.approx(harmonic)
+        assert {r.node_id: r.betweenness for r in got} == pytest.approx(betweenness)
+        # No step keeps a row for each pair of nodes.
+        assert stored and max(df.count() for df in stored) <= 2 * len(links)
+        stored.clear()
