@@ -294,3 +294,9 @@ def test_path_centrality_in_blocks_equals_brute_force(spark, monkeypatch):
         # No step keeps a row for each pair of nodes.
         assert stored and max(df.count() for df in stored) <= 2 * len(links)
         stored.clear()
+
+
+def test_nodes_are_not_broadcast(g):
+    nodes, edges = g
+    plan = gr.simple_links(nodes, edges)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
