@@ -300,3 +300,12 @@ def test_nodes_are_not_broadcast(g):
     nodes, edges = g
     plan = gr.simple_links(nodes, edges)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_walks_are_not_broadcast(g, spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(gr, "cut_lineage", lambda df: stored.append(df) or cut_lineage(df))
+    _, two = gr._reached(gr.adjacency(g[1]), seeds(spark, [1]))
+    for df in (stored[-1], two):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
