@@ -94,6 +94,15 @@ def test_phrases_equal_a_count_without_the_shortcut(spark):
     assert all(got[k] == pytest.approx(want[k]) for k in want)
 
 
+def test_phrases_are_exchanged_as_sums_only(spark):
+    docs = spark.createDataFrame([(i, "x", 1.0, ["a", "b", "a"]) for i in (1, 2, 2, 3)], "film_id long, category string, rating double, tokens array<string>")
+    found = phrases.success_vocabulary(docs, min_docs=3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(term") == 3 and "Join" not in plan and "Window" not in plan
+    assert {(r.term, r.n_films) for r in found.collect()} == {(t, 4) for t in ("a", "b", "a b", "b a", "a b a")}
+    assert phrases.success_vocabulary(docs, min_docs=4).isEmpty()  # two rows of a film are one document
+
+
 def test_names_are_told_apart_by_credits(spark):
     cited = spark.createDataFrame([(1, "Ann Lee"), (1, "Ann Lee"), (1, "Bo Roe"), (1, "New York"), (2, "Ann Lee"), (2, "Bo Roe"), (2, "Zoé Ray"), (3, "Ann Lee")],
                                   "film_id long, name string")
