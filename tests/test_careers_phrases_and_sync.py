@@ -120,6 +120,14 @@ def test_revision_changes_by_hand(spark):
         [(1, 3, None, 3, 3, 0), (1, 7, 3, 2, 1, 2), (1, 9, 7, 0, 0, 2), (1, 12, 9, 0, 0, 0), (1, 20, 12, 1, 1, 0), (2, 5, None, 1, 1, 0)], key=str)
 
 
+def test_words_of_revisions_are_dealt_among_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cor, "TASK_WORDS", 10)
+    revisions = spark.createDataFrame([(1, r, ["a", "b"] * 50 + ["c"] * r) for r in range(1, 4)], "film_id long, revision long, tokens array<string>")
+    got = cor.revision_changes(revisions, "film_id", "revision", "tokens")
+    assert "revision" in (plan := got._jdf.queryExecution().executedPlan().toString()) and ", 61), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, got.collect())) == [(1, 1, None, 101, 101, 0), (1, 2, 1, 102, 1, 0), (1, 3, 2, 103, 1, 0)]
+
+
 def test_every_sync_action(spark):
     none = "Plot not found."
     wanted = spark.createDataFrame([("A", 2000, s, c) for s, c in (("new", "x"), ("same", "They ''sail''."), ("fill", "x"), ("gone", none), ("other", "x"), ("none", none))],
