@@ -8,8 +8,9 @@ that share a signature are compared exactly, so no link is missed and none is ma
 It is also known in how many parts two linked sets agree at least.  Pairs that share fewer signatures are
 not compared, and a set that has enough signatures of few sets finds all its links through these.  Only sets
 without them, as in large groups of near copies, are compared by signatures of many sets.  Such sets share dozens
-of them, so each goes to one crowd first, that of its most frequent signature.  Sets of two crowds that share
-another signature are compared afterwards, once for each two crowds.  No crowd is expanded into pairs: one of its sets is
+of them, so each goes to one crowd first: of all signatures of the sets that it shares one with, the most frequent.
+So nearly all of a large group meet in one crowd.  Sets of two crowds that share another signature are compared
+afterwards, once for each two crowds.  No crowd is expanded into pairs: one of its sets is
 compared with all others first.  Where they still belong to several components, they are compared in blocks, and
 only links between components are returned.
 """
@@ -40,8 +41,9 @@ BUCKET_SIGNATURES = 2_000_000
 FEW = 8
 #: Rounds in which one set of every crowd is compared with the others, before all that are left.
 LEADERS = 1
-#: Sets of a crowd that are compared with each other in one task.
-BLOCK = 256
+#: Sets of a crowd that are compared with each other in one task, and the shingles they have in all.  Every set is sent
+#: once for each block of the others.
+BLOCK, BLOCK_SHINGLES = 4096, 1 << 20
 #: Texts to compare up to which their keys (about 50 bytes each) are broadcast, so that no other text is shuffled.
 BROADCAST_TEXTS = 500_000
 
@@ -194,26 +196,50 @@ def linked(first: Column, second: Column) -> Column:
     return compare(first, second)
 
 
+def differences(text: np.ndarray, shingle: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Text and shingle number of all differences from the shingles that most texts have, sorted by text.
+
+    Also how many of these each text has, and how many there are.  Near copies differ little from them, so two
+    sets are compared by few numbers: they share ``has[a] + has[b] - most`` shingles and all differences in common.
+    """
+    _, kind, held = np.unique(shingle, return_inverse=True, return_counts=True)
+    most = np.flatnonzero(2 * held > texts)
+    usual = (2 * held > texts)[kind]
+    lacks = np.ones((texts, len(most)), bool)
+    lacks[text[usual], np.searchsorted(most, kind[usual])] = False
+    without, which = np.nonzero(lacks)
+    of, number = np.concatenate([text[~usual], without]), np.concatenate([kind[~usual], most[which]])
+    order = np.argsort(of, kind="stable")
+    return of[order], number[order], np.bincount(text[usual], minlength=texts), len(most)
+
+
 def links_between(texts: pa.Array, component: np.ndarray, side: np.ndarray) -> np.ndarray:
-    """Pairs of components (u, v) with linked texts, one of side 0 and one of side 1."""
+    """Pairs of components (u, v) with linked texts, one of side 0 and one of side 1.
+
+    Only as many as join all linked components: those that earlier pairs have joined already give no more.
+    """
     text, shingle = shingle_sets(texts)
     n, size = len(side), np.bincount(text, minlength=len(side))
+    text, shingle, has, most = differences(text, shingle, n)
     asked = np.flatnonzero(side[text] == 1)
     asked = asked[np.argsort(shingle[asked], kind="stable")]
     low, high = (np.searchsorted(shingle[asked], shingle, s) for s in ("left", "right"))
-    bounds, out = np.searchsorted(text, np.arange(n + 1)), set()
+    bounds, joined, out = np.searchsorted(text, np.arange(n + 1)), component.copy(), []
     for i in np.flatnonzero(side == 0):
         own = slice(bounds[i], bounds[i + 1])
         count = high[own] - low[own]
         at = np.repeat(low[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        shared = np.bincount(text[asked[at]], minlength=n)
-        hit = (shared > 0) & (100 * shared >= PERCENT * (size + size[i] - shared)) & (component != component[i])
-        out.update((component[i], c) for c in component[hit])
-    return np.array(sorted(out), np.int64).reshape(-1, 2)
+        shared = has + has[i] - most + np.bincount(text[asked[at]], minlength=n)
+        hit = (side == 1) & (shared > 0) & (100 * shared >= PERCENT * (size + size[i] - shared)) & (joined != joined[i])
+        if hit.any():
+            others, at = np.unique(joined[hit], return_index=True)
+            out += [(component[i], c) for c in component[hit][at]]
+            joined[np.isin(joined, others)] = joined[i]
+    return np.array(out, np.int64).reshape(-1, 2)
 
 
 def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
-    """``components`` (set_id, component) after joining those with sets that ``links`` (u, v) name.
+    """``components`` (set_id, n, component) after joining those with sets that ``links`` (u, v) name.
 
     Results are stored, not checkpointed: a checkpoint passes on what Spark infers about its columns, and that
     grows with every merge until planning takes longer than the work.
@@ -225,17 +251,19 @@ def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
         return components
     ends = between.select(F.explode(F.array("u", "v")).alias("end")).distinct()
     joined = stored(connected_components(ends, between, "end").select(F.col("end").alias("component"), F.col("component").alias("joined")), "joined-components")
-    return stored(components.join(joined, "component", "left").select("set_id", F.coalesce("joined", "component").alias("component")), "components")
+    return stored(components.join(joined, "component", "left").select("set_id", "n", F.coalesce("joined", "component").alias("component")), "components")
 
 
 def _open_members(crowds: DataFrame, components: DataFrame) -> DataFrame:
     """Members of the signatures whose sets are not all in one component, with the largest component there."""
     members = cut_lineage(crowds.join(components, "set_id"))
-    parts = members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
-    still_open = cut_lineage(parts.groupBy("signature").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
+    parts = members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("shingles"))
+    blocks = lambda sets, shingles: F.ceil(F.greatest(sets / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+    still_open = cut_lineage(parts.groupBy("signature").agg(F.max(F.struct("sets", "component", "shingles")).alias("most"), F.sum("sets").alias("sets"),
+                                                            F.sum("shingles").alias("shingles"), F.count(F.lit(1)).alias("parts"))
                              .filter("parts > 1").select("signature", F.col("most.component").alias("largest"),
-                                                         F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
-                                                         F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("asking_blocks")))
+                                                         blocks(F.col("sets"), F.col("shingles")).alias("blocks"),
+                                                         blocks(F.col("sets") - F.col("most.sets"), F.col("shingles") - F.col("most.shingles")).alias("asking_blocks")))
     return stored(members.join(still_open, "signature"), "open-crowds")
 
 
@@ -263,9 +291,11 @@ def _links_in_crowds(members: DataFrame, bodies: DataFrame) -> DataFrame:
 
 
 def _homes(crowds: DataFrame) -> DataFrame:
-    """(set_id, home): the most frequent signature of each set."""
-    sizes = cut_lineage(crowds.groupBy("signature").agg(F.count(F.lit(1)).alias("n")))
-    return crowds.join(sizes, "signature").groupBy("set_id").agg(F.max(F.struct("n", "signature")).alias("most")).select("set_id", F.col("most.signature").alias("home"))
+    """(set_id, home): the most frequent signature among those of each set and of all sets that share one with it."""
+    best = cut_lineage(crowds.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).select("signature", F.struct("n", "signature").alias("home")))
+    own = cut_lineage(crowds.join(best, "signature").groupBy("set_id").agg(F.max("home").alias("home")))
+    best = cut_lineage(crowds.join(own, "set_id").groupBy("signature").agg(F.max("home").alias("home")))
+    return crowds.join(best, "signature").groupBy("set_id").agg(F.max("home").alias("home")).select("set_id", F.col("home.signature").alias("home"))
 
 
 def _meetings(crowds: DataFrame, homes: DataFrame) -> DataFrame:
@@ -321,16 +351,16 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  .filter("n >= of_u AND n >= of_v"))
     pairs = cut_lineage(few_share.select("u", "v"))
     needed = cut_lineage(pairs.select(F.explode(F.array("u", "v")).alias("set_id")).union(crowds.select("set_id")).distinct()
-                         .join(sets.select("set_id", "text_key"), "set_id"))
-    bodies = stored(keyed.select("text_key", "body").join(broadcast_if_small(needed, BROADCAST_TEXTS), "text_key").groupBy("set_id").agg(F.any_value("body").alias("body")),
+                         .join(sets.select("set_id", "text_key", "n"), "set_id"))
+    bodies = stored(keyed.select("text_key", "body").join(broadcast_if_small(needed.drop("n"), BROADCAST_TEXTS), "text_key").groupBy("set_id").agg(F.any_value("body").alias("body")),
                     "compared-texts")
-    components = _merge(needed.select("set_id", F.col("set_id").alias("component")), _linked_pairs(pairs, bodies))
+    components = _merge(needed.select("set_id", "n", F.col("set_id").alias("component")), _linked_pairs(pairs, bodies))
     crowds = _open_members(crowds, components).select("signature", "set_id")
     homes = cut_lineage(_homes(crowds))
     components = _join_crowds(homes.select(F.col("home").alias("signature"), "set_id"), bodies, components, leaders)
     crowds = _open_members(crowds, components).select("signature", "set_id")
     components = _join_crowds(_meetings(crowds, homes), bodies, components, 0)
-    labelled = cut_lineage(sets.join(components, "set_id", "left").select("text_key", "id", "n", F.coalesce("component", "set_id").alias("component")))
+    labelled = cut_lineage(sets.join(components.drop("n"), "set_id", "left").select("text_key", "id", "n", F.coalesce("component", "set_id").alias("component")))
     least = cut_lineage(labelled.groupBy("component").agg(F.min("id").alias("component_id")))
     return labelled.join(least, "component").select("text_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).alias("component_id"))
 

@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelnet.llm import divergence, html_text, jaccard_join, prefix_trie
@@ -75,6 +76,32 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, few, bucket, le
     assert jaccard_join.join_similar(docs.limit(0)).count() == 0
 
 
+def test_crowds_that_share_sets_meet_at_the_most_frequent_signature(spark):
+    """Otherwise a large group falls into many crowds, and its sets are sent once for each two of them."""
+    crowds = [(sign, i) for sign, members in ((1, range(20)), (2, range(15, 27)), (3, range(26, 36)), (4, range(50, 60))) for i in members]
+    homes = {r.set_id: r.home for r in jaccard_join._homes(spark.createDataFrame(crowds, "signature long, set_id long")).collect()}
+    assert homes == {i: 1 for i in range(27)} | {i: 2 for i in range(27, 36)} | {i: 4 for i in range(50, 60)}
+
+
+def test_links_of_loose_copies_join_what_brute_force_joins():
+    rng, base = random.Random(5), words(5, 90, "abcdefgh")
+    copies = [[rng.choice("xyz") + w if rng.random() < i % 8 / 100 else w for w in base] for i in range(120)] + [words(i, 30, "abcdefgh") for i in range(5)]
+    sets = [{tuple(c[k:k + 5]) for k in range(len(c) - 4)} for c in copies]
+    side = np.arange(len(copies)) % 2
+    want = [[a, b] for a in range(0, len(sets), 2) for b in range(1, len(sets), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    found = jaccard_join.links_between(pa.array([" ".join(c) for c in copies]), np.arange(len(copies)), side).tolist()
+
+    def joined(links: list[list[int]]) -> list[int]:
+        of = list(range(len(copies)))
+        for a, b in links:
+            of = [min(of[a], of[b]) if x in (of[a], of[b]) else x for x in of]
+        return of
+
+    assert len(want) > 2 * len(copies) and len(set(joined(want))) > 5
+    assert all(link in want for link in found) and joined(found) == joined(want)
+    assert len(found) == len(copies) - len(set(joined(want)))  # all pairs would grow with the square of the group
+
+
 def trie(convs: dict[int, list[tuple]]) -> list[tuple]:
     """Every node of the trie, by listing all members of every prefix."""
     members = defaultdict(list)
