@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelnet.llm.storage import keep_batches_small, stored
@@ -167,23 +167,22 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                       ["anchor", "content", "id", "mark", "start", "count"])
 
     pieces_of = texts.mapInArrow(cut, "anchor long, content long, id long, mark long, start long, count short")
-    repeated = cut_lineage(pieces_of.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"))
-    found = stored(pieces_of.join(repeated, "anchor"), "fragments")
-    place = F.struct("id", "start", "mark", "count")
-    distinct = stored(found.groupBy("anchor", "content").agg(F.min(place).alias("first")), "distinct-fragments")
+    # All fragments are exchanged once, by anchor: their sorted order tells which occur before and which have company.
+    same = Window.partitionBy("anchor", "content").orderBy("id", "start", "mark", "count").rowsBetween(Window.unboundedPreceding, 0)
+    found = stored(pieces_of.repartition("anchor")
+                   .select("*", F.row_number().over(same).alias("turn"), F.first("id").over(same).alias("first_id"), F.first("start").over(same).alias("first_start"))
+                   .withColumn("distinct", F.count(F.when(F.col("turn") == 1, 1)).over(Window.partitionBy("anchor")))
+                   .withColumn("whole", (F.col("id") != F.col("first_id")) | (F.col("start") != F.col("first_start")))
+                   .filter("whole OR turn = 1 AND distinct > 1")
+                   .select("anchor", "id", "mark", "start", "count", "whole", (F.col("distinct") > index_fragments).alias("common")), "fragments")
     # Every occurrence of a fragment after its first one repeats as a whole.
-    whole = (found.join(distinct, ["anchor", "content"])
-             .filter((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-             .select("id", "mark", "start", F.col("count").cast("long").alias("count")))
-
-    shared = cut_lineage(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-                         .select("anchor", (F.col("n") > index_fragments).alias("common")))
-    wanted = (distinct.join(shared, "anchor").select("anchor", "common", "first.*").groupBy("id", "mark")
-              .agg(F.collect_list(F.struct("anchor", "common", "start", "count")).alias("wanted")))
+    whole = found.filter("whole").select("id", "mark", "start", F.col("count").cast("long").alias("count"))
+    partial = found.filter("NOT whole")
+    wanted = partial.groupBy("id", "mark").agg(F.collect_list(F.struct("anchor", "common", "start", "count")).alias("wanted"))
     body = F.substring(F.encode("body", "utf-8"), F.col("f.start").cast("int") + 1, F.col("f.count").cast("int") + LENGTH - 1)
     bodies = (texts.join(wanted, ["id", "mark"]).select("id", "mark", "body", F.explode("wanted").alias("f"))
               .select("f.anchor", "id", "mark", "f.start", F.col("f.count").cast("long").alias("count"), body.alias("body"), "f.common").distinct())
-    any_common = not shared.filter("common").isEmpty()
+    any_common = not partial.filter("common").isEmpty()
     if any_common:
         bodies = stored(bodies, "fragment-texts")
 
